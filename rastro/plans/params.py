@@ -32,7 +32,7 @@ class RunParams:
     collections_from: dt.date = dt.date(2026, 9, 1)
     collections_to: dt.date = dt.date(2026, 9, 30)
     dunning_days: int = 5
-    dunning_business_days: bool = True
+    dunning_business_days: bool = False
     page_size: int = 50
     export_chunk: int = 1000
     extra: dict = field(default_factory=dict)
