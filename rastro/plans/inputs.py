@@ -9,7 +9,7 @@ de-duplicated by Spark's exchange reuse.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,55 +20,83 @@ from rastro.sources import sheet as S
 from rastro.sources import tables as T
 
 
+def _memo(method):
+    """Build a step once per request: repeated uses share one plan object,
+    which also lets Spark reuse its exchanges."""
+    @wraps(method)
+    def wrapper(self):
+        key = method.__name__
+        if key not in self._built:
+            self._built[key] = method(self)
+        return self._built[key]
+    return wrapper
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str, params: RunParams | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.params = params or RunParams()
+        self._built: dict = {}
+        self._tables: dict = {}
 
     def table(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.base_dir, name)
+        if name not in self._tables:
+            self._tables[name] = T.read_table(self.spark, self.base_dir, name)
+        return self._tables[name]
 
     @cached_property
     def sellers(self) -> SellerAliases:
         return SellerAliases(self.table(T.SELLER_ALIASES))
 
     # -- manifest
+    @_memo
     def manifest_raw(self) -> DataFrame:
-        return T.read_manifest(self.spark, self.base_dir)
+        df = self.table(T.MANIFEST)
+        return df.toDF(*[c.lower() for c in df.columns]).select(*T.MANIFEST_COLUMNS)
 
+    @_memo
     def manifest_distinct(self) -> DataFrame:
         return ingest.scan_distinct(self.manifest_raw())
 
+    @_memo
     def manifest_retained(self) -> DataFrame:
         return ingest.rolling_retention(self.manifest_distinct(), self.params.today)
 
     # -- sides of the unified base
+    @_memo
     def tracking_rollup(self) -> DataFrame:
         return ingest.tracking_rollup(self.table(T.TRACKING), self.sellers)
 
+    @_memo
     def doc_by_invoice(self) -> DataFrame:
         return ingest.doc_by_invoice(self.table(T.CARRIER_DOCS), self.sellers)
 
+    @_memo
     def carrier_docs(self) -> DataFrame:
         return ingest.carrier_doc_ingest(self.table(T.CARRIER_DOCS), self.sellers)
 
+    @_memo
     def invoice_date_set(self) -> DataFrame:
         return ingest.invoice_date_set(self.table(T.SELLER_INVOICES), self.sellers)
 
     def sheet_raw(self) -> DataFrame:
         return self.table(T.SHEET)
 
+    @_memo
     def sheet_collections(self) -> DataFrame:
         return S.sheet_collections(self.sheet_raw())
 
+    @_memo
     def sheet_invoice_rows(self) -> DataFrame:
         return ingest.sheet_invoice_rows(self.sheet_raw(), self.sellers)
 
+    @_memo
     def unified_base(self) -> DataFrame:
         return unify.unified_base(self.manifest_retained(), self.tracking_rollup(), self.doc_by_invoice(),
                                   self.invoice_date_set(), self.sheet_invoice_rows(), self.sellers)
 
     # -- command logs
+    @_memo
     def cancelled(self) -> DataFrame:
         return commands.cancel_fold(self.table(T.CANCEL_COMMANDS))

@@ -112,7 +112,8 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
     """
     i = Inputs(spark, base_dir, params)
     run_time = i.params.run_time
-    version = run_time.strftime("%Y%m%dT%H%M%S")
+    # one folder per attempt: the target being compared is never overwritten
+    version = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     contents = [
         ("entregas_mkt", i.manifest_retained),
         ("tracking_aereo", lambda: i.table(T.TRACKING).distinct()),
@@ -179,7 +180,7 @@ def run_kpi_refresh(spark: SparkSession, base_dir: str, out_root: str,
         ("collections_monthly", C.collections_monthly(sheet), ["mes"]),
         ("order_lead_monthly", O.order_lead_monthly(orders), ["mes"]),
     ]
-    version = i.params.run_time.strftime("%Y%m%dT%H%M%S")
+    version = f"{i.params.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows = []
     for name, df, parts in tables:
         table_dir = f"{out_root.rstrip('/')}/{name}"
