@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the build requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the build requests, used by the tests.
 
 Each constant computes the same result as the request of the same name in
 ``build.py``, written independently as plain SQL over the input tables

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-control requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the order-control requests, used by the tests.
 
 Defaults: as of 2026-10-20, month 2026-09, the priority-1 seller for the
 late-invoice list.

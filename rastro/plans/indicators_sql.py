@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the indicator requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the indicator requests, used by the tests.
 
 Same results as ``indicators.py`` for the default ``RunParams`` (year 2026,
 month 2026-09, as of 2026-10-20), written independently over the input tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search and export requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the search and export requests, used by the tests.
 
 Defaults: term '4417' (contains / cascade), '4500001234' (exact), document
 '3200010', invoice '1580558', typed purchase order '45-0001', year 2026.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sync requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the sync requests, used by the tests.
 
 Defaults: as of 2026-10-20, run instant 2026-10-20 16:30 UTC, refresh stamp
 2026-10-20 12:30 in UTC-4, first run against empty published targets.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the collections workflow requests, used by the tests.
+"""Check SQL (DuckDB dialect) for the collections workflow requests, used by the tests.
 
 Defaults: as of 2026-10-20, period 2026-09-01..2026-09-30 and text '22' for
 the collections search.

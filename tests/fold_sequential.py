@@ -1,4 +1,4 @@
-"""Sequential reference fold of the collection command log, one command at a time."""
+"""Sequential fold of the collection command log, one command at a time."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pandas as pd
 
 from rastro.operators import commands as M
 from rastro.plans import workflow
-from tests.fold_reference import replay
+from tests.fold_sequential import replay
 
 
 def _ts(x):
