@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rastro.llm.tables import site_of, stored
+from rastro.llm.tables import join_counted, site_of, stored
 from rastro.llm.text import count, words
 
 WEIGHTS = (3, 1, 2)
@@ -75,3 +75,18 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share_of_all:
     return rows.join(starts, ["site", "range"]).select(
         "doc_id", "size", "source_size", "target",
         (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", last))).cast("long").alias("taken"))
+
+
+def mixed_rows(documents: DataFrame, **options) -> DataFrame:
+    """The mix itself: each document once for every epoch that takes words of it, with epoch (from 1) and taken.
+
+    taken is the number of the text's leading words that belong to the mix: all of them, but for the documents
+    at the sources' budgets. Documents that the mix does not reach have no row.
+    """
+    rows = documents.drop("epoch", "taken")
+    parts = stored(mix(rows, **options).filter("taken > 0").select(
+        "doc_id", "size", F.col("taken").alias("__taken")))
+    return (join_counted(rows, parts.withColumnRenamed("size", "__size"), "doc_id", "inner")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
+            .withColumn("taken", F.least("__size", F.col("__taken") - (F.col("epoch") - 1) * F.col("__size")))
+            .drop("__taken", "__size"))

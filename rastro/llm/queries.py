@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rastro.llm import decontamination, language, licenses, lines, mixing, ngram_join, quality, tokens, toxicity
+from rastro.llm import decontamination, language, licenses, lines, mixing, ngram_join, quality, repeats, tokens, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near duplicates of every document."""
     return ngram_join.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the byte strings of earlier documents."""
+    return repeats.without_repeats(table(spark, tables_dir, "documents")).drop("kept")

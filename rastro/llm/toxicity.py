@@ -154,3 +154,15 @@ def rate(documents: DataFrame, model: SeverityModel) -> DataFrame:
                 "severity": pa.array(above.sum(axis=1)), "toxic": pa.array(above[:, 0] > 0.5)})
 
     return rows.mapInArrow(rated, with_fields(rows, severity=T.DoubleType(), toxic=T.BooleanType()))
+
+
+def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
+    """Documents that are not toxic, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            above = [shared.value.above(part)[:, 0] for part in chunks(batch.column("text").to_pylist())]
+            yield batch.filter(pa.array(np.concatenate([*above, np.zeros(0)]) <= 0.5))
+
+    return documents.mapInArrow(kept, documents.schema)
