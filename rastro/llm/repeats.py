@@ -76,7 +76,6 @@ def stretches(texts: list[bytes]) -> Stretches:
     closes = ends[np.searchsorted(ends, opens, side="right")]
     content = mixed((sums[closes + LENGTH - 1] - sums[opens]) * down[opens] + (closes - opens).astype(np.uint64))
     owner = np.searchsorted(first, opens, side="right") - 1
-    owner = np.where(sizes[owner] > 0, owner, owner)
     return Stretches(least[opens].view(np.int64), content.view(np.int64), owner, opens - first[owner], closes - first[owner])
 
 
@@ -104,8 +103,8 @@ def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last = None
 
     def mixed_keys(rows: np.ndarray) -> np.ndarray:
-        same = rows[0, 1:] == rows[0, :-1]
-        return rows[:, np.append(same, False) | np.append(False, same)]
+        edges = np.concatenate([[True], rows[0, 1:] != rows[0, :-1], [True]])
+        return rows[:, ~(edges[:-1] & edges[1:])[: rows.shape[1]]]
 
     def result(rows: np.ndarray, known: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"doc_id": rows[2], "content": rows[1], "known": np.full(rows.shape[1], known)})
