@@ -76,10 +76,3 @@ def nonneg(c) -> Column:
     """The value when it is >= 0, else null (for averages of durations)."""
     c = _col(c)
     return F.when(c >= 0, c)
-
-
-def last_day_of_month_before_last(today: dt.date) -> dt.date:
-    """Last day of the month before the previous one (2026-10-20 -> 2026-08-31)."""
-    first_of_this = today.replace(day=1)
-    first_of_prev = (first_of_this - dt.timedelta(days=1)).replace(day=1)
-    return first_of_prev - dt.timedelta(days=1)

@@ -1,114 +1,41 @@
-"""Seller key resolution from free-text names.
+"""Seller keys of free-text names.
 
-The same seller appears as 'Monmonxa', 'MONMONXA COMERCIO LTDA ', or under a
-sister company's name. The configured alias table maps text fragments to a
-seller key: the key of a name is that of the first alias, by priority, that
-occurs in the upper-cased name; no alias -> no key (and no join match).
-
-The alias table is configuration, normally a few dozen rows. When it is
-small (checked), the rule becomes one CASE expression evaluated inside
-whole-stage code generation with no join at all. A large alias table is
-resolved instead as a distributed equi-join: every substring of each
-distinct name whose length is one of the alias lengths is matched against
-the aliases, the best priority per name is kept, and the resulting
-name -> key map is joined back (AQE broadcasts it when it is small).
+The same seller appears as 'Monmonxa', 'MONMONXA COMERCIO LTDA ', or under a sister company's name. The configured
+aliases (a few rows for each seller, kept by hand) map text fragments to sellers: a name belongs to the first
+alias, by priority, that occurs in it in any letter case. The aliases travel inside the query as one constant array,
+whatever their number, so a lookup needs neither a join nor a shuffle and a frequent name is no hot key.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest alias table compiled into a CASE expression.
-MAX_INLINE_ALIASES = 512
-
-
-@dataclass(frozen=True)
-class _Alias:
-    alias: str
-    seller_key: str
-    display_name: str
-    priority: int
+ALIAS_TYPE = "array<struct<alias:string,seller_key:string,display_name:string>>"
 
 
 class SellerAliases:
-    """Resolver built from the ``seller_aliases`` table
-    (alias_id, seller_key, display_name, alias, priority)."""
-
-    def __init__(self, aliases: DataFrame, max_inline: int = MAX_INLINE_ALIASES):
-        self._df = aliases.select(
-            F.upper(F.col("alias")).alias("alias"), "seller_key", "display_name",
-            F.col("priority").cast("int").alias("priority"), "alias_id")
-        head = (self._df.orderBy("priority", "alias_id").limit(max_inline + 1).collect())
-        self.inline = len(head) <= max_inline
-        self._rows = [_Alias(r["alias"], r["seller_key"], r["display_name"], r["priority"])
-                      for r in head] if self.inline else []
+    """Lookups in the ``seller_aliases`` table (alias_id, seller_key, display_name, alias, priority)."""
 
-    # -- inline form -----------------------------------------------------
-    def key_expr(self, name) -> Column:
-        """CASE expression giving the seller key of a name column."""
-        if not self.inline:
-            raise ValueError("alias table too large for an inline expression; use attach()")
-        upper = F.upper((F.col(name) if isinstance(name, str) else name).cast("string"))
-        expr = None
-        for a in self._rows:
-            cond = upper.contains(a.alias)
-            expr = F.when(cond, F.lit(a.seller_key)) if expr is None else expr.when(cond, F.lit(a.seller_key))
-        return expr if expr is not None else F.lit(None).cast("string")
+    def __init__(self, aliases: DataFrame):
+        self._rows = (aliases.orderBy("priority", "alias_id")
+                      .select(F.upper("alias").alias("alias"), "seller_key", "display_name").collect())
+        self._known = F.array(*[F.struct(*[F.lit(row[c]).alias(c) for c in ("alias", "seller_key", "display_name")])
+                                for row in self._rows]).cast(ALIAS_TYPE)
 
-    def display_expr(self, key) -> Column:
-        """Display name of a seller key column."""
-        if not self.inline:
-            raise ValueError("alias table too large for an inline expression; use attach_display()")
-        pairs = {}
-        for a in self._rows:
-            pairs.setdefault(a.seller_key, a.display_name)
-        if not pairs:
-            return F.lit(None).cast("string")
-        lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-        return lookup[F.col(key) if isinstance(key, str) else key]
-
-    def first_display_name(self) -> str | None:
-        """Display name of the priority-1 seller (the default seller of the alert screen)."""
-        if self.inline:
-            return self._rows[0].display_name if self._rows else None
-        row = self._df.orderBy("priority", "alias_id").select("display_name").first()
-        return row[0] if row else None
-
-    # -- DataFrame form (works for any alias table size) -------------------
     def attach(self, df: DataFrame, name_col: str, out: str = "seller") -> DataFrame:
-        """``df`` with a seller key column ``out`` resolved from ``name_col``."""
-        if self.inline:
-            return df.withColumn(out, self.key_expr(name_col))
-        mapping = self._name_map(df.select(F.upper(F.col(name_col).cast("string")).alias("_uname")))
-        joined = df.withColumn("_uname", F.upper(F.col(name_col).cast("string")))
-        joined = joined.join(mapping, "_uname", "left")
-        return joined.drop("_uname").withColumnRenamed("_seller_key", out)
+        """``df`` with the seller key of ``name_col``; null when no alias occurs in the name."""
+        name = F.array(F.upper(F.col(name_col).cast("string")))
+        found = F.transform(name, lambda text: F.get(
+            F.filter(self._known, lambda known: text.contains(known["alias"])), F.lit(0))["seller_key"])
+        return df.withColumn(out, F.get(found, F.lit(0)))
 
     def attach_display(self, df: DataFrame, key_col: str, out: str) -> DataFrame:
-        if self.inline:
-            return df.withColumn(out, self.display_expr(key_col))
-        names = (self._df.groupBy("seller_key")
-                 .agg(F.min_by("display_name", F.struct("priority", "alias_id")).alias(out))
-                 .withColumnRenamed("seller_key", "_k"))
-        return df.join(names, df[key_col] == names["_k"], "left").drop("_k")
+        """``df`` with the display name of a seller key, as its first alias has it."""
+        key = F.col(key_col)
+        return df.withColumn(out, F.get(F.filter(self._known, lambda known: known["seller_key"] == key),
+                                        F.lit(0))["display_name"])
 
-    def _name_map(self, names: DataFrame) -> DataFrame:
-        names = names.where(F.col("_uname").isNotNull()).distinct()
-        lengths = [r[0] for r in self._df.select(F.length("alias").alias("n")).distinct().collect()]
-        if not lengths:
-            return names.withColumn("_seller_key", F.lit(None).cast("string")).limit(0)
-        length_arr = F.array(*[F.lit(n) for n in sorted(lengths)])
-        # every (start, length) substring with a length some alias has
-        starts = F.sequence(F.lit(1), F.greatest(F.length("_uname"), F.lit(1)))
-        subs = names.select(
-            "_uname",
-            F.explode(F.flatten(F.transform(starts, lambda s: F.transform(
-                F.filter(length_arr, lambda n: s + n - 1 <= F.length("_uname")),
-                lambda n: F.substring(F.col("_uname"), s, n))))).alias("_sub"))
-        hits = subs.join(self._df, subs["_sub"] == self._df["alias"], "inner")
-        best = hits.groupBy("_uname").agg(
-            F.min_by("seller_key", F.struct("priority", "alias_id")).alias("_seller_key"))
-        return best
+    def first_display_name(self) -> str | None:
+        """Display name of the first seller, the default of the alert screen."""
+        return self._rows[0]["display_name"] if self._rows else None

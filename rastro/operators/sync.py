@@ -4,14 +4,12 @@ The feeds have no key and no "changed at" column, so a copy is kept in step
 by comparing whole rows: a row of the new content missing from the
 published copy is an insert, a published row missing from the new content
 is a delete, a changed row is one of each. Comparison is on every column
-with null equal to null, done as anti joins (Spark's null-safe equality),
-so nothing is gathered on the driver and no hash collision can hide a
-change.
+with null equal to null, so nothing is gathered on the driver and no hash
+collision can hide a change.
 
 A new version of a published table is written to its own folder and only
-then made current (a small pointer file), so readers never see an empty or
-half-written table, a failed run leaves the previous version current, and a
-rerun after a stop rewrites the same version folder and converges.
+then made current (a new pointer row), so readers never see an empty or
+half-written table, and a failed run leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -19,8 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MIN_SOURCE_RATIO = 0.5
 CURRENT = "_current"
@@ -41,11 +41,15 @@ def null_safe_anti(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def change_set(source: DataFrame, target: DataFrame) -> DataFrame:
     """op = 'insert' for each distinct source row absent from the target,
-    'delete' for each distinct target row absent from the source."""
-    src, tgt = source.distinct(), target.distinct()
-    ins = null_safe_anti(src, tgt).select(F.lit("insert").alias("op"), *src.columns)
-    dele = null_safe_anti(tgt, src).select(F.lit("delete").alias("op"), *tgt.columns)
-    return ins.unionByName(dele)
+    'delete' for each distinct target row absent from the source.
+
+    Both tables are grouped together by the whole row, which combines repeats
+    before the only shuffle and treats nulls as equal."""
+    tagged = (source.withColumn("_new", F.lit(True))
+              .unionByName(target.select(*source.columns).withColumn("_new", F.lit(False))))
+    return (tagged.groupBy(*source.columns).agg(F.min("_new").alias("_all_new"), F.max("_new").alias("_any_new"))
+            .where(F.col("_all_new") == F.col("_any_new"))
+            .select(F.when(F.col("_any_new"), "insert").otherwise("delete").alias("op"), *source.columns))
 
 
 def shrink_guard(source: DataFrame, target: DataFrame, min_ratio: float = MIN_SOURCE_RATIO) -> DataFrame:
@@ -103,35 +107,63 @@ def text_snapshot(new: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 # -- versioned publishing -------------------------------------------------------
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
+POINTER = "number bigint, version string"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet folder, or an empty table when the folder does not exist; any other error is raised."""
     try:
-        row = spark.read.text(f"{table_dir}/{CURRENT}").first()
-    except Exception:
-        return None
-    return row[0] if row else None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def newest_pointer(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """Number and name of the version that was made current last; (0, None) before the first."""
+    row = read_if_written(spark, f"{table_dir}/{CURRENT}", POINTER).orderBy(F.desc("number")).first()
+    return (row["number"], row["version"]) if row else (0, None)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    return newest_pointer(spark, table_dir)[1]
 
 
-def read_published(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+def read_version(spark: SparkSession, table_dir: str, version: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{table_dir}/version={version}")
+
+
+def read_published(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """The current version of a published table (empty when none yet)."""
-    v = current_version(spark, table_dir)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/version={v}")
+    version = current_version(spark, table_dir)
+    return read_version(spark, table_dir, version, schema) if version else spark.createDataFrame([], schema)
 
 
-def publish(df: DataFrame, table_dir: str, version: str, description: str | None = None,
-            partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` and then make it current."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def write_version(df: DataFrame, table_dir: str, version: str, description: str | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a version that readers do not see yet, and read it back."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(f"{table_dir}/version={version}")
     if description:
-        spark.createDataFrame([(description,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{table_dir}/version={version}/_description")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(f"{table_dir}/{CURRENT}")
+        df.sparkSession.createDataFrame([(description,)], "value string").coalesce(1).write.text(
+            f"{table_dir}/version={version}/_description")
+    return read_version(df.sparkSession, table_dir, version, df.schema)
+
+
+def make_current(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Switch readers to a written version. Pointers are only ever added, so there is no moment without one."""
+    number, _ = newest_pointer(spark, table_dir)
+    spark.createDataFrame([(number + 1, version)], POINTER).coalesce(1).write.mode("append").parquet(
+        f"{table_dir}/{CURRENT}")
+
+
+def publish(df: DataFrame, table_dir: str, version: str, description: str | None = None,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version, make it current and return it as written."""
+    written = write_version(df, table_dir, version, description, partition_by)
+    make_current(df.sparkSession, table_dir, version)
+    return written
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -63,6 +63,10 @@ class Inputs:
     def manifest_retained(self) -> DataFrame:
         return ingest.rolling_retention(self.manifest_distinct(), self.params.today)
 
+    def use_manifest(self, written: DataFrame) -> None:
+        """Build what follows from a written copy of the retained manifest."""
+        self._built["manifest_retained"] = written
+
     # -- sides of the unified base
     @_memo
     def tracking_rollup(self) -> DataFrame:

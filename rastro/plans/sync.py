@@ -40,36 +40,55 @@ def shrink_guard(spark: SparkSession, base_dir: str, params: RunParams | None =
     return Y.shrink_guard(i.manifest_retained(), T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR))
 
 
-def manifest_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Change set of the retained manifest against the published mirror;
-    raises ``ShrinkGuardError`` instead when the source shrank."""
+AUDIT = "tabela string, total_origem bigint, inseridos bigint, removidos bigint, executado_em timestamp"
+
+
+def run_manifest_sync(spark: SparkSession, base_dir: str, publish_root: str,
+                      params: RunParams | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish the retained manifest and log the run; returns the change set against the mirror and the audit row.
+
+    The content is written once; guard, change set and audit read the written version. ``ShrinkGuardError``
+    is raised before anything becomes current when the source shrank."""
     i = Inputs(spark, base_dir, params)
-    source = i.manifest_retained()
+    table_dir, version = f"{publish_root.rstrip('/')}/entregas_mkt", uuid.uuid4().hex
+    source = Y.write_version(i.manifest_retained(), table_dir, version)
     target = T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR)
     Y.check_guard(source, target, "entregas_mkt")
-    return Y.change_set(source, target)
+    changes = Y.change_set(source, target)
+    audit = log_run(Y.audit_row(changes, source, "entregas_mkt", i.params.run_time), publish_root, version)
+    Y.make_current(spark, table_dir, version)
+    return changes, audit
+
+
+def log_run(audit: DataFrame, publish_root: str, version: str) -> DataFrame:
+    """Append audit rows to the run log and return them as written."""
+    path = f"{publish_root.rstrip('/')}/sync_log/run={version}"
+    audit.coalesce(1).write.mode("append").parquet(path)
+    return audit.sparkSession.read.schema(AUDIT).parquet(path)
+
+
+def manifest_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Change set of the retained manifest against the published mirror, after publishing it to a fresh folder."""
+    return run_manifest_sync(spark, base_dir, _fresh_root(spark, "manifest"), params)[0]
 
 
 def sync_audit(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Audit row of the manifest sync."""
-    i = Inputs(spark, base_dir, params)
-    source = i.manifest_retained()
-    changes = manifest_sync(spark, base_dir, params)
-    return Y.audit_row(changes, source, "entregas_mkt", i.params.run_time)
+    """Audit row of the manifest sync, as appended to the run log."""
+    return run_manifest_sync(spark, base_dir, _fresh_root(spark, "manifest"), params)[1]
 
 
-def snapshot_copy(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """The portal collections table with lower-case names and the refresh stamp."""
+def publish_snapshot_copy(spark: SparkSession, base_dir: str, out_dir: str,
+                          params: RunParams | None = None) -> DataFrame:
+    """Write the portal collections with lower-case names and the refresh stamp as a new version, which has its
+    own schema and description, and return it as written."""
     i = Inputs(spark, base_dir, params)
-    return Y.stamp_copy(i.table(T.PORTAL_COLLECTIONS), i.params.refresh_stamp)
+    copy = Y.stamp_copy(i.table(T.PORTAL_COLLECTIONS), i.params.refresh_stamp)
+    return Y.publish(copy, out_dir, uuid.uuid4().hex, PORTAL_COPY_DESCRIPTION)
 
 
-def publish_snapshot_copy(spark: SparkSession, base_dir: str, out_dir: str,
-                          params: RunParams | None = None) -> str:
-    """Write the stamped copy as a new version (schema replaced) with its description."""
-    version = uuid.uuid4().hex
-    Y.publish(snapshot_copy(spark, base_dir, params), out_dir, version, PORTAL_COPY_DESCRIPTION)
-    return version
+def snapshot_copy(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """The portal collections' copy, published to a fresh folder."""
+    return publish_snapshot_copy(spark, base_dir, f"{_fresh_root(spark, 'portal')}/coletas", params)
 
 
 def text_snapshot(spark: SparkSession, base_dir: str, params: RunParams | None = None,
@@ -103,17 +122,16 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
 
     Order: entregas_mkt (retained distinct manifest), tracking_aereo
     (distinct tracking rows), ctes_aereo (air documents), base_geral
-    (unified base), coletas_planilha (typed sheet). Spark-sourced tables
-    come first, so a sheet failure leaves them published. Each table's target
-    is its current published version (the manifest's first target is the
-    published mirror); a table whose shrink guard trips is skipped and keeps
-    its version. Returns this run's audit rows, which are also appended to
-    the run log under ``publish_root``.
+    (unified base), coletas_planilha (typed sheet). Each table is written once; its guard and
+    audit read the written version, and the base is built from the written manifest. A table becomes current
+    and its audit row is logged before the next one starts, so a later failure (a sheet without its
+    invoice column, say) leaves the earlier tables published and logged. Each table's
+    target is its current version (the manifest's first target is the published mirror); a table
+    whose shrink guard trips keeps its version and has no audit row. Returns this run's audit rows.
     """
+    root = publish_root.rstrip("/")
     i = Inputs(spark, base_dir, params)
-    run_time = i.params.run_time
-    # one folder per attempt: the target being compared is never overwritten
-    version = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = f"{i.params.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     contents = [
         ("entregas_mkt", i.manifest_retained),
         ("tracking_aereo", lambda: i.table(T.TRACKING).distinct()),
@@ -121,35 +139,21 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
         ("base_geral", i.unified_base),
         ("coletas_planilha", i.sheet_collections),
     ]
-    audits = []
     for table, build in contents:
-        table_dir = f"{publish_root.rstrip('/')}/{table}"
-        content = build()
-        if Y.current_version(spark, table_dir) is None and table == "entregas_mkt" and seed_manifest:
-            target = T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR)
-        else:
-            target = Y.read_published(spark, table_dir, content.schema)
+        table_dir, content = f"{root}/{table}", build()
+        first = table == "entregas_mkt" and seed_manifest and Y.current_version(spark, table_dir) is None
+        target = (T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR) if first
+                  else Y.read_published(spark, table_dir, content.schema))
+        written = Y.write_version(content, table_dir, version)
+        if table == "entregas_mkt":
+            i.use_manifest(written)
         try:
-            Y.check_guard(content, target, table)
+            Y.check_guard(written, target, table)
         except Y.ShrinkGuardError:
             continue
-        # write first, then measure against the old target: the counts read
-        # the new version, so a retry after a stop gives the same row
-        Y.publish(content, table_dir, version)
-        published = spark.read.schema(content.schema).parquet(f"{table_dir}/version={version}")
-        tagged = (published.select(F.lit("source").alias("op"))
-                  .unionByName(Y.null_safe_anti(published, target).select(F.lit("insert").alias("op")))
-                  .unionByName(Y.null_safe_anti(target, published).select(F.lit("delete").alias("op"))))
-        audits.append(tagged.agg(
-            F.count(F.when(F.col("op") == "source", 1)).alias("total_origem"),
-            F.count(F.when(F.col("op") == "insert", 1)).alias("inseridos"),
-            F.count(F.when(F.col("op") == "delete", 1)).alias("removidos"),
-        ).select(F.lit(table).alias("tabela"), "total_origem", "inseridos", "removidos",
-                 F.lit(run_time).cast("timestamp").alias("executado_em")).first())
-    schema = "tabela string, total_origem bigint, inseridos bigint, removidos bigint, executado_em timestamp"
-    log = spark.createDataFrame([tuple(r) for r in audits], schema)
-    log.write.mode("append").parquet(f"{publish_root.rstrip('/')}/sync_log/run={version}")
-    return spark.read.schema(schema).parquet(f"{publish_root.rstrip('/')}/sync_log/run={version}")
+        Y.make_current(spark, table_dir, version)
+        log_run(Y.audit_row(Y.change_set(written, target), written, table, i.params.run_time), root, version)
+    return Y.read_if_written(spark, f"{root}/sync_log/run={version}", AUDIT)
 
 
 def scheduled_build_and_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:

@@ -77,13 +77,14 @@ ALIASES = [(1, "MON", "Mon", "MONMONXA", 1), (2, "MON", "Mon", "PORTO CORVIA", 2
            (4, "DRIBN", "Dribnorte", "DRIBNORTE", 4)]
 
 
-@pytest.mark.parametrize("max_inline", [512, 0])
-def test_seller_aliases_inline_and_join_forms_agree(spark, max_inline):
-    aliases = spark.createDataFrame(ALIASES, "alias_id bigint, seller_key string, display_name string, "
+@pytest.mark.parametrize("more", [0, 600])
+def test_first_alias_by_priority_wins(spark, more):
+    others = [(10 + k, f"K{k}", f"Seller {k}", f"UNUSED NAME {k}", 10 + k) for k in range(more)]
+    aliases = spark.createDataFrame(ALIASES + others, "alias_id bigint, seller_key string, display_name string, "
                                              "alias string, priority int")
     names = ["Monmonxa ", "porto corvia ltda", "DRIBNORTE SA", "drib", None, "other"]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, name string")
-    got = SellerAliases(aliases, max_inline=max_inline).attach(df, "name", "k").orderBy("i").collect()
+    got = SellerAliases(aliases).attach(df, "name", "k").orderBy("i").collect()
     # the shorter key DRIB is contained in DRIBNORTE and wins by priority
     assert [r["k"] for r in got] == ["MON", "MON", "DRIB", "DRIB", None, None]
 
