@@ -152,7 +152,7 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
         except Y.ShrinkGuardError:
             continue
         Y.make_current(spark, table_dir, version)
-        log_run(Y.audit_row(Y.change_set(written, target), written, table, i.params.run_time), root, version)
+        log_run(Y.audit_of_copies(written, target, table, i.params.run_time), root, version)
     return Y.read_if_written(spark, f"{root}/sync_log/run={version}", AUDIT)
 
 
