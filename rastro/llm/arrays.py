@@ -46,16 +46,19 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[str], between: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], between: np.ndarray = BLANKS,
+                most_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts with A-Z lower-cased, and where each text's words begin (one more than texts).
 
-    Words are runs of bytes other than those marked in ``between``. A word's hash is its polynomial in ``RADIX``, taken from prefix sums.
+    Words are runs of bytes other than those marked in ``between``, cut after ``most_bytes`` if given. A word's hash is its polynomial in ``RADIX``, taken from prefix sums.
     """
     coded = [t.encode().lower() for t in texts]
     data = np.frombuffer(b" ".join([b"", *coded, b""]), np.uint8)
     blank = between[data]
     edges = np.diff(blank.view(np.int8))
     begins, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
+    if most_bytes:
+        ends = np.minimum(ends, begins + most_bytes)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers(RADIX, len(data)), out=sums[1:])
     hashes = mixed((sums[ends] - sums[begins]) * powers(INVERSE, len(data))[begins] + (ends - begins).astype(np.uint64))

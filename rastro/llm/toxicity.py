@@ -20,6 +20,7 @@ from rastro.llm.tables import with_fields
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 20_000
+STEM_BYTES = 5
 #: A word has a weight if it is in so many sample texts, and its shares in toxic and other texts differ by so many standard errors.
 MIN_TEXTS = 5
 MIN_Z = 5.0
@@ -28,9 +29,14 @@ GRADE_WORDS = (0, 3, 8)
 
 
 def word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and the index of its text; words are runs of letters and digits in lower case."""
-    hashes, at = word_hashes([t.lower() for t in texts], MARKS)
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(at))
+    """Two buckets of every word, of the whole word and of its stem, and the index of their text.
+
+    Words are runs of letters and digits in lower case; a stem is the first bytes, which inflected words share."""
+    lowered = [t.lower() for t in texts]
+    hashes, at = word_hashes(lowered, MARKS)
+    stems, _ = word_hashes(lowered, MARKS, STEM_BYTES)
+    both = np.stack([hashes, stems + np.uint64(1)], axis=1).ravel()
+    return (both % np.uint64(BUCKETS)).astype(np.int64), np.repeat(np.arange(len(texts)), 2 * np.diff(at))
 
 
 @dataclass
@@ -72,7 +78,7 @@ def severity_grades(owner: np.ndarray, strong: np.ndarray, toxic: np.ndarray) ->
 
 
 def fit_ordinal(owner: np.ndarray, columns: np.ndarray, n_columns: int, grades: np.ndarray, n_grades: int,
-                steps: int = 400, rate: float = 0.1, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+                steps: int = 400, rate: float = 0.1, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the greatest penalised likelihood, by gradient steps with adapted sizes."""
     n, cuts = max(len(grades), 1), n_grades - 1
     share = np.clip(np.array([(grades <= k).mean() if len(grades) else 0.5 for k in range(cuts)]), 0.5 / n, 1 - 0.5 / n)
