@@ -9,7 +9,7 @@ from rastro.functions import cells, keys
 from rastro.functions.dates import parse_instant
 from rastro.functions.sellers import SellerAliases
 from rastro.operators.derived import business_calendar, with_working_days
-from rastro.sources.sheet import MissingColumnError, normalise_header, resolve_headers, typed_cells
+from rastro.sources.sheet import MissingColumnError, columns_by_header, header_key, typed_cells
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -58,13 +58,13 @@ def test_parse_instant(spark):
 
 
 def test_headers():
-    assert normalise_header(" Nº Coleta ") == "nocoleta"
-    assert normalise_header("Previsão de Entrega") == "previsaodeentrega"
-    plan = resolve_headers(["linha", "NF", "Data da Coleta", "coleta", "nocoleta"])
+    assert header_key(" Nº Coleta ") == "nocoleta"
+    assert header_key("Previsão de Entrega") == "previsaodeentrega"
+    plan = columns_by_header(["linha", "NF", "Data da Coleta", "coleta", "nocoleta"])
     assert plan["notas"] == "NF" and plan["ncoleta"] == "nocoleta" and plan["data_coleta"] == "Data da Coleta"
-    assert plan["meta"] is None
+    assert "meta" not in plan
     with pytest.raises(MissingColumnError):
-        resolve_headers(["linha", "fornecedor"])
+        columns_by_header(["linha", "fornecedor"])
 
 
 def test_typed_cells_missing_invoice_column_fails(spark):

@@ -3,25 +3,19 @@
 from rastro.plans.inputs import Inputs
 
 
-def _exchanges(df) -> list[str]:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return [line.strip() for line in plan.split("\n") if "Exchange hashpartitioning" in line]
-
-
-def test_unified_base_shuffles_the_manifest_once_for_all_joins(spark, small):
+def test_unified_base_shuffles_the_manifest_once_for_one_join(spark, small):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     old = {k: spark.conf.get(k) for k in conf}
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        ex = _exchanges(Inputs(spark, small).unified_base())
+        plan = Inputs(spark, small).unified_base()._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
-    by_join_key = [e for e in ex if "_nfj" in e]
-    # one exchange for the manifest's distinct, one to key it for the joins, one per side
-    assert len(by_join_key) == 1
-    assert len(ex) == 6
+    # one exchange for the manifest's distinct, one to key it for the join, one for each of the four sources
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("SortMergeJoin") == 1
 
 
 def test_scan_prunes_columns(spark, small):
