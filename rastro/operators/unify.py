@@ -23,6 +23,8 @@ from rastro.operators.ingest import AIR_CARRIER_LABEL, PAIR_SEP
 from rastro.sources.tables import MANIFEST_COLUMNS
 
 LINE_COLUMNS = MANIFEST_COLUMNS[:22]
+#: Column by which a published base is partitioned: the first day of the order's month.
+MONTH = "mes_pedido"
 STAGE_DATES = ["data_coleta", "emissao_cte", "data_embarque", "data_entrega"]
 
 #: Base column -> SQL expression over the source's row, by source and in order of precedence.
@@ -99,3 +101,8 @@ def unified_base(manifest: DataFrame, tracking: DataFrame, documents: DataFrame,
         F.when(own["data_entrega"].isNotNull(), "manifest").otherwise(F.col("known_source")).alias("fonte_entrega_cd"),
         *[F.col(f"known_{c}").alias(c) for c in ("transportadora", "cte", "transportes",
                                                  "pl_ncoleta", "pl_agenda_cd", "pl_status")])
+
+
+def by_month(base: DataFrame) -> DataFrame:
+    """The base with its ``MONTH``, dealt out so that each month is written to few files of even size."""
+    return base.withColumn(MONTH, F.trunc("dt_pedido", "month")).hint("rebalance", F.col(MONTH))

@@ -18,7 +18,7 @@ from rastro.plans.params import RunParams
 
 def _year_orders(i: Inputs, extra: tuple[str, ...] = ()) -> DataFrame:
     lo, hi = O.year_bounds(i.params.year)
-    return O.order_rollup(O.filter_orders(i.unified_base(), lo, hi), extra)
+    return O.order_rollup(i.order_lines(lo, hi), extra)
 
 
 def order_rollup(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def kpi_totals(spark: SparkSession, base_dir: str, params: RunParams | None = No
 
 def _weekly_orders(i: Inputs) -> DataFrame:
     lo, hi = O.weekly_window(i.params.today)
-    return O.order_rollup(O.filter_orders(i.unified_base(), lo, hi))
+    return O.order_rollup(i.order_lines(lo, hi))
 
 
 def lead_time_weekly(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def stage_averages(spark: SparkSession, base_dir: str, params: RunParams | None
     """Average days per stage for one month's orders, without hand-cancelled ones."""
     i = Inputs(spark, base_dir, params)
     lo, hi = O.month_bounds(i.params.month)
-    orders = O.order_rollup(O.filter_orders(i.unified_base(), lo, hi), extra=("pedido_compra",))
+    orders = O.order_rollup(i.order_lines(lo, hi), extra=("pedido_compra",))
     orders = orders.join(i.cancelled().select("pedido_compra"), "pedido_compra", "left_anti")
     return O.stage_averages(orders)
 

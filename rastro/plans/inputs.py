@@ -9,12 +9,14 @@ de-duplicated by Spark's exchange reuse.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rastro.functions.sellers import SellerAliases
-from rastro.operators import commands, ingest, unify
+from rastro.operators import commands, ingest, orders, sync, unify
 from rastro.plans.params import RunParams
 from rastro.sources import sheet as S
 from rastro.sources import tables as T
@@ -97,9 +99,32 @@ class Inputs:
 
     @_memo
     def unified_base(self) -> DataFrame:
+        """The published base when the params name its folder, else one built from the feeds."""
+        if self.params.published_dir:
+            return self._published_base().drop(unify.MONTH)
         return unify.unified_base(self.manifest_retained(), self.tracking_rollup(), self.doc_by_invoice(),
                                   self.invoice_date_set(), self.sheet_invoice_rows(), self.sellers)
 
+    @_memo
+    def _published_base(self) -> DataFrame:
+        table_dir = f"{self.params.published_dir.rstrip('/')}/base_geral"
+        version = sync.current_version(self.spark, table_dir)
+        if version is None:
+            raise FileNotFoundError(f"no unified base has been published to {table_dir}")
+        return self.spark.read.parquet(f"{table_dir}/version={version}")
+
+    def order_lines(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Base lines of the orders of a period, or of the params' own, that pass the params' filters.
+
+        Of a published base only the months of the period are read."""
+        p = self.params
+        first, last = p.orders_from or first, p.orders_to or last
+        base = self.unified_base()
+        if p.published_dir:
+            base = (self._published_base()
+                    .filter(F.col(unify.MONTH).between(F.lit(first.replace(day=1)), F.lit(last))).drop(unify.MONTH))
+        return orders.filter_orders(base, first, last, p.seller, p.uf, p.carrier)
+
     # -- command logs
     @_memo
     def cancelled(self) -> DataFrame:

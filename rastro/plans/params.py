@@ -10,7 +10,7 @@ UTC-4); ``RunParams.now()`` gives the values for a live run.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 UTC = dt.timezone.utc
 BUSINESS_ZONE = dt.timezone(dt.timedelta(hours=-4))
@@ -35,8 +35,24 @@ class RunParams:
     dunning_business_days: bool = False
     page_size: int = 50
     export_chunk: int = 1000
+    #: Folder that the scheduled run publishes to; requests then read its unified base and do not build their own.
+    published_dir: str | None = None
+    #: Filters of the order indicators; a period of its own replaces the request's year, month or weeks.
+    seller: str | None = None
+    uf: str | None = None
+    carrier: str | None = None
+    orders_from: dt.date | None = None
+    orders_to: dt.date | None = None
     extra: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.orders_from and self.orders_to and self.orders_from > self.orders_to:
+            raise ValueError(f"the period ends before it begins: {self.orders_from} to {self.orders_to}")
+
+    def with_period(self, first: str, last: str) -> "RunParams":
+        """These values with a period as typed (yyyy-mm-dd, both days included); a malformed or reversed one is an error."""
+        return replace(self, orders_from=dt.date.fromisoformat(first), orders_to=dt.date.fromisoformat(last))
+
     @staticmethod
     def now() -> "RunParams":
         instant = dt.datetime.now(UTC).replace(microsecond=0)

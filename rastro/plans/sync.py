@@ -9,6 +9,7 @@ run against empty targets looks like.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rastro.functions import dates as D
 from rastro.operators import orders as O
 from rastro.operators import sync as Y
+from rastro.operators import unify
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
 from rastro.session import checkpoint_dir
@@ -122,7 +124,7 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
 
     Order: entregas_mkt (retained distinct manifest), tracking_aereo
     (distinct tracking rows), ctes_aereo (air documents), base_geral
-    (unified base), coletas_planilha (typed sheet). Each table is written once; its guard and
+    (unified base, partitioned by order month), coletas_planilha (typed sheet). Each table is written once; its guard and
     audit read the written version, and the base is built from the written manifest. A table becomes current
     and its audit row is logged before the next one starts, so a later failure (a sheet without its
     invoice column, say) leaves the earlier tables published and logged. Each table's
@@ -130,13 +132,13 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
     whose shrink guard trips keeps its version and has no audit row. Returns this run's audit rows.
     """
     root = publish_root.rstrip("/")
-    i = Inputs(spark, base_dir, params)
+    i = Inputs(spark, base_dir, replace(params or RunParams(), published_dir=None))
     version = f"{i.params.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     contents = [
         ("entregas_mkt", i.manifest_retained),
         ("tracking_aereo", lambda: i.table(T.TRACKING).distinct()),
         ("ctes_aereo", i.carrier_docs),
-        ("base_geral", i.unified_base),
+        ("base_geral", lambda: unify.by_month(i.unified_base())),
         ("coletas_planilha", i.sheet_collections),
     ]
     for table, build in contents:
@@ -144,7 +146,8 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
         first = table == "entregas_mkt" and seed_manifest and Y.current_version(spark, table_dir) is None
         target = (T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR) if first
                   else Y.read_published(spark, table_dir, content.schema))
-        written = Y.write_version(content, table_dir, version)
+        written = Y.write_version(content, table_dir, version,
+                                  partition_by=[unify.MONTH] if table == "base_geral" else None)
         if table == "entregas_mkt":
             i.use_manifest(written)
         try:
@@ -171,10 +174,10 @@ def run_kpi_refresh(spark: SparkSession, base_dir: str, out_root: str,
 
     i = Inputs(spark, base_dir, params)
     lo, hi = O.year_bounds(i.params.year)
-    orders = O.order_rollup(O.filter_orders(i.unified_base(), lo, hi)).withColumn(
+    orders = O.order_rollup(i.order_lines(lo, hi)).withColumn(
         "mes", D.month_key("dt_pedido"))
     wlo, whi = O.weekly_window(i.params.today)
-    weekly = O.lead_time_weekly(O.order_rollup(O.filter_orders(i.unified_base(), wlo, whi)))
+    weekly = O.lead_time_weekly(O.order_rollup(i.order_lines(wlo, whi)))
     sheet = C.first_per_collection_day(
         i.sheet_collections().where(F.col("data_coleta").between(F.lit(lo), F.lit(hi))))
     tables = [
