@@ -61,19 +61,21 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def association(owner: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """z score by bucket of the difference between its shares among toxic and other texts."""
-    inside = np.bincount(buckets[toxic[owner]], minlength=BUCKETS).astype(float)
-    total = np.bincount(buckets, minlength=BUCKETS).astype(float)
+def association(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """z score by bucket of the difference between its shares among toxic and other texts, given as distinct buckets."""
+    inside, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for buckets, is_toxic in zip(texts, toxic):
+        total[buckets] += 1
+        if is_toxic:
+            inside[buckets] += 1
     n, n_toxic = max(len(toxic), 2), min(max(toxic.sum(), 1), max(len(toxic), 2) - 1)
     share = total / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n) * (1 / n_toxic + 1 / (n - n_toxic)))
     return np.where(total >= MIN_TEXTS, (inside / n_toxic - (total - inside) / (n - n_toxic)) / spread, 0.0)
 
 
-def severity_grades(owner: np.ndarray, strong: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def severity_grades(marked: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Grades from yes/no labels: 0 if not toxic, else 1 to 3 by how many strongly marked words the text holds."""
-    marked = np.bincount(owner[strong], minlength=len(toxic))
     return np.where(toxic, np.searchsorted(GRADE_WORDS, marked, side="right"), 0)
 
 
@@ -126,19 +128,18 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
 
     rows = (documents.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(featured, "toxic int, buckets binary").toPandas())
-    toxic = rows["toxic"].to_numpy(dtype=int) > 0
-    lists = [np.frombuffer(x, np.int32) for x in rows["buckets"]]
-    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    buckets = np.concatenate([*lists, np.zeros(0, np.int32)])
+            .mapInArrow(featured, "toxic int, buckets binary").toArrow())
+    toxic = rows["toxic"].to_numpy() > 0
+    texts = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["buckets"]]
     weights = np.zeros(BUCKETS)
     if not toxic.any():
         return SeverityModel(weights, np.full(len(GRADE_WORDS), 30.0))
-    z = association(owner, buckets, toxic)
-    grades = severity_grades(owner, z[buckets] > MIN_Z, toxic)
+    z = association(texts, toxic)
     used = np.flatnonzero(np.abs(z) > MIN_Z)
-    inside = np.abs(z[buckets]) > MIN_Z
-    weights[used], thresholds = fit_ordinal(owner[inside], np.searchsorted(used, buckets[inside]), len(used), grades,
+    texts = [buckets[np.abs(z[buckets]) > MIN_Z] for buckets in texts]
+    grades = severity_grades(np.array([np.count_nonzero(z[buckets] > 0) for buckets in texts]), toxic)
+    owner = np.repeat(np.arange(len(texts)), [len(buckets) for buckets in texts])
+    weights[used], thresholds = fit_ordinal(owner, np.searchsorted(used, np.concatenate(texts)), len(used), grades,
                                             len(GRADE_WORDS) + 1)
     return SeverityModel(weights, thresholds)
 
