@@ -5,6 +5,8 @@ strings always meet under one key. Neighbouring strings with the same key form a
 stretches with equal hashes. Only where stretches with a key differ are their bytes compared, one copy of each: they
 are indexed by their Burrows-Wheeler transform, and a breadth-first backward search sets the common prefixes
 of neighbouring suffixes in increasing order. It stops at ``LENGTH``; suffixes not yet told apart share such a string.
+A phrase that many texts surround differently gives a key more stretches than an index holds; their strings
+are dealt out by their own hashes, and the first document of each comes from a plain aggregation.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rastro.llm.arrays import BYTE_VALUES, INVERSE, RADIX, chunks, mixed, powers
@@ -25,7 +27,7 @@ from rastro.llm.tables import stored
 LENGTH = 50
 PART = 20
 CHUNK_CHARS = 1 << 17
-#: Bytes of stretches that one index holds; only a single key with more of them exceeds it.
+#: Bytes of a key's differing stretches above which they are not indexed; an index of several keys holds less than twice as many.
 INDEX_BYTES = 4 << 20
 #: A byte that UTF-8 never uses, between the stretches of an index.
 END = 0xFF
@@ -36,6 +38,14 @@ def places(n: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(RADIX, n), powers(INVERSE, n)
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums whose differences, times the second array at their start, are the hashes of byte strings."""
+    up, down = places(1 << max(18, int(len(data) + 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 @dataclass
 class Stretches:
     """For each stretch: its key, the hash of its bytes, its text, and the starts of its strings there (from, up to)."""
@@ -54,9 +64,7 @@ def stretches(texts: list[bytes]) -> Stretches:
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
         return Stretches(none, none, none, none, none)
-    up, down = places(1 << max(18, int(len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    sums, down = prefix_sums(data)
     least = (sums[PART:] - sums[:-PART]) * down[: len(data) - PART + 1]
     least ^= least >> np.uint64(29)
     least *= np.uint64(0xBF58476D1CE4E5B9)
@@ -100,11 +108,7 @@ def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From stretches sorted by key, content and doc_id: those whose content an earlier document has (known), and the
     first of each content under a key with several."""
     held = np.zeros((3, 0), np.int64)
-    last = None
-
-    def mixed_keys(rows: np.ndarray) -> np.ndarray:
-        edges = np.concatenate([[True], rows[0, 1:] != rows[0, :-1], [True]])
-        return rows[:, ~(edges[:-1] & edges[1:])[: rows.shape[1]]]
+    last = key = None
 
     def result(rows: np.ndarray, known: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"doc_id": rows[2], "content": rows[1], "known": np.full(rows.shape[1], known)})
@@ -120,11 +124,10 @@ def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(fresh, True)
         firsts = np.concatenate([held, rows[:, ~copies]], axis=1)
         if firsts.shape[1]:
-            tail = np.searchsorted(-(firsts[0, ::-1] == firsts[0, -1]).astype(int), 0)
-            cut = firsts.shape[1] - max(int(tail), 1)
-            yield result(mixed_keys(firsts[:, :cut]), False)
-            held = firsts[:, cut:]
-    yield result(mixed_keys(held), False)
+            same = firsts[0, 1:] == firsts[0, :-1]
+            follows = np.append(not held.shape[1] and firsts[0, 0] == key, same)
+            yield result(firsts[:, follows | np.append(same, False)], False)
+            held, key = firsts[:, -1:][:, ~follows[-1:]], firsts[0, -1]
 
 
 def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +201,8 @@ def shared_prefixes(data: np.ndarray, order: np.ndarray, length: int = LENGTH) -
 
 
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From stretches sorted by key: spans (doc_id, start, stop) of bytes in strings that an earlier document has."""
+    """From stretches sorted by key: spans (doc_id, start, stop) of bytes in strings that an earlier document has.
+    Stretches of a key too large for an index (large) pass through, with key and bytes."""
 
     def spans(rows: pa.Table) -> pa.RecordBatch:
         texts = rows.column("bytes").to_pylist()
@@ -215,13 +219,24 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hit[order] = whole & (ids[owner[order]] > np.repeat(least, np.diff(np.append(groups, len(data)))))
         a, b = np.flatnonzero(hit & ~np.append(False, hit[:-1])), np.flatnonzero(hit & ~np.append(hit[1:], False))
         start = rows.column("start").to_numpy()[owner[a]] + offset[a]
-        return pa.RecordBatch.from_pydict({"doc_id": ids[owner[a]], "start": start, "stop": start + b - a + LENGTH})
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[owner[a]]), pa.array(start), pa.array(start + b - a + LENGTH), pa.nulls(len(a), pa.int64()),
+             pa.nulls(len(a), pa.binary())], names)
 
+    names = ["doc_id", "start", "stop", "key", "bytes"]
     held, size = [], 0
     for batch in batches:
+        large = batch.column("large").to_numpy(zero_copy_only=False)
+        if large.any():
+            rows = batch.filter(pa.array(large))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("start"), pa.nulls(len(rows), pa.int64()),
+                                              rows.column("key"), rows.column("bytes")], names)
+            batch = batch.filter(pa.array(~large))
+        if not len(batch):
+            continue
         rows = pa.Table.from_batches([batch])
         keys = rows.column("key").to_numpy()
-        cuts = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys)) if len(keys) else [0]
+        cuts = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
         lengths = np.cumsum([0, *map(len, rows.column("bytes").to_pylist())])
         done = 0
         for a in cuts[:-1]:
@@ -234,6 +249,34 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.concat_tables(held))
 
 
+def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of stretches: key, string (its hash), doc_id and where it starts."""
+    for batch in batches:
+        keys, ids, starts = (batch.column(c).to_numpy() for c in ("key", "doc_id", "start"))
+        at = 0
+        for part in chunks(batch.column("bytes").to_pylist(), CHUNK_CHARS):
+            sizes = np.array([len(x) for x in part])
+            sums, down = prefix_sums(np.frombuffer(b"".join(part), np.uint8))
+            n = sizes - LENGTH + 1
+            owner = np.repeat(np.arange(len(part)), n)
+            offset = np.arange(n.sum()) - (np.cumsum(n) - n)[owner]
+            begin = (np.cumsum(sizes) - sizes)[owner] + offset
+            found = mixed((sums[begin + LENGTH] - sums[begin]) * down[begin]).view(np.int64)
+            owner += at
+            yield pa.RecordBatch.from_pydict({"key": keys[owner], "string": found, "doc_id": ids[owner], "start": starts[owner] + offset})
+            at += len(part)
+
+
+def repeated_strings(pieces: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, stop) of the strings of stretches (key, doc_id, start, bytes) that an earlier document has."""
+    every = pieces.select("key", "doc_id", "start", "bytes").mapInArrow(
+        strings, "key bigint, string bigint, doc_id bigint, start bigint")
+    firsts = (every.groupBy("key", "string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last").drop("last"))
+    return (every.join(firsts, ["key", "string"]).filter("doc_id > first")
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("stop")))
+
+
 def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated bytes, as sizes, number of removed runs and SHA-256 of the rest, and as bytes."""
     for batch in batches:
@@ -262,7 +305,7 @@ def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and kept, the bytes that remain.
 
     A byte of the UTF-8 text goes if it lies in a 50-byte string that also starts in a document with a smaller doc_id.
@@ -277,10 +320,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("known"), F.col("content"))).alias("known"),
         F.collect_set(F.when(~F.col("known"), F.col("content"))).alias("compare")))
     with_lists = rows.join(lists, "doc_id", "left")
-    spans = (with_lists.select("doc_id", "text", "compare")
-             .mapInArrow(extracted, "key bigint, doc_id bigint, start bigint, bytes binary")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(compared, "doc_id bigint, start bigint, stop bigint")
+    pieces = stored(
+        with_lists.select("doc_id", "text", "compare")
+        .mapInArrow(extracted, "key bigint, doc_id bigint, start bigint, bytes binary").repartition("key")
+        .withColumn("large", F.sum(F.length("bytes")).over(Window.partitionBy("key")) > index_bytes).sortWithinPartitions("key")
+        .mapInArrow(compared, "doc_id bigint, start bigint, stop bigint, key bigint, bytes binary"))
+    large = pieces.filter("bytes is not null").repartition("doc_id")
+    spans = (pieces.filter("bytes is null").select("doc_id", "start", "stop").union(repeated_strings(large))
              .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     return with_lists.join(spans, "doc_id", "left").select("doc_id", "text", "known", "starts", "stops").mapInArrow(
         cleaned, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")

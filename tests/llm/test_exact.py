@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,8 +103,29 @@ def test_repeated_strings(documents, rows):
         seen |= set(own)
         rest = bytes(x for k, x in enumerate(data) if k not in gone)
         want[doc_id] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(rest).hexdigest(), rest)
-    got = {r["doc_id"]: (*r[1:5], bytes(r["kept"])) for r in repeats.without_repeats(documents).collect()}
-    assert got == want
+    for size in (repeats.INDEX_BYTES, 300, 0):
+        got = {r["doc_id"]: (*r[1:5], bytes(r["kept"])) for r in repeats.without_repeats(documents, size).collect()}
+        assert got == want
+
+
+def test_phrase_with_more_surroundings_than_an_index_holds(spark, monkeypatch):
+    """Invented texts: one phrase of 30 bytes between letters that differ, and some that recur."""
+    rng, phrase = np.random.default_rng(4), b"this phrase stands everywhere."
+    letters = rng.integers(97, 123, (60_000, 50), dtype=np.uint8)
+    letters[50_000:] = letters[:10_000]
+    letters[50_000:, 0] = letters[50_000:, -1] = 65
+    texts = [x[:25].tobytes() + phrase + x[25:].tobytes() for x in letters]
+    rows = pa.RecordBatch.from_pydict({
+        "key": np.zeros(len(texts), np.int64), "doc_id": np.arange(len(texts)), "start": np.full(len(texts), 7), "bytes": texts,
+        "large": np.full(len(texts), True)})
+    indexed, order = [], repeats.suffix_order
+    monkeypatch.setattr(repeats, "suffix_order", lambda data: indexed.append(len(data)) or order(data))
+    passed = pa.Table.from_batches(repeats.compared(iter([rows.slice(k, 10_000) for k in range(0, len(rows), 10_000)])))
+    assert not indexed and len(passed) == len(texts)
+
+    some = passed.slice(49_900, 200).to_pylist() + passed.slice(0, 100).to_pylist()
+    got = repeats.repeated_strings(spark.createDataFrame(some, "doc_id bigint, start bigint, stop bigint, key bigint, bytes binary"))
+    assert sorted(map(tuple, got.collect())) == [(50_000 + k, 7 + at, 57 + at) for k in range(100) for at in range(1, 30)]
 
 
 def test_token_counts_agree_with_the_tokenizer(documents, rows):
