@@ -65,7 +65,7 @@ def leaks(documents: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
                .select("doc_id", F.struct("item_id", "length", (F.col("at") - F.col("offset")).alias("start")).alias("window"))
                .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
     begin = F.greatest("start", F.lit(0))
-    content = (with_shingles(join_counted(documents.select("doc_id", "text"), stored(windows), "doc_id", "inner"), "text")
+    content = (with_shingles(documents.select("doc_id", "text").join(windows, "doc_id"), "text")
                .select("doc_id", "grams", F.inline("windows"))
                .select(*WINDOW, F.explode_outer(F.slice("grams", begin + 1, F.col("length") + F.col("start") - begin)).alias("gram"))
                .groupBy(*WINDOW, "gram").agg(F.count("start").alias("n")))
@@ -88,4 +88,4 @@ def leaks(documents: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents in which no benchmark item is found."""
     found = stored(leaks(documents, items).select("doc_id").distinct())
-    return join_counted(documents, found, "doc_id", "left_anti")
+    return documents.join(found, "doc_id", "left_anti")

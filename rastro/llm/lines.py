@@ -54,7 +54,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
                .filter(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("at").alias("__drop")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__drop", i)), "\n")
-    return (join_counted(rows, stored(repeats), "doc_id", "left")
+    return (rows.join(repeats, "doc_id", "left")
             .withColumn("text", F.when(F.col("__drop").isNull(), F.col("text")).otherwise(kept))
             .withColumn("n_removed_lines", F.coalesce(F.size("__drop"), F.lit(0)))
             .select(*rows.columns, "n_removed_lines"))

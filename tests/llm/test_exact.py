@@ -196,6 +196,18 @@ def test_benchmark_items_in_documents(spark):
     assert {r["doc_id"] for r in decontamination.without_leaks(documents, benchmark).collect()} == {3, 5}
 
 
+def test_tables_with_a_row_per_document_are_not_forced_to_the_driver(spark, documents, rows):
+    items = spark.createDataFrame([(1, rows[4][1])], "item_id bigint, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for result in (decontamination.leaks(documents, items), decontamination.without_leaks(documents, items),
+                       lines.remove_boilerplate(documents, 2)):
+            assert "BroadcastHashJoin [doc_id" not in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id bigint, text string")
