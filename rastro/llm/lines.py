@@ -1,5 +1,6 @@
 """Remove boilerplate lines that spread over many sites.
 
+A short line may recur by chance and must be on many sites; a long one hardly does, so few sites are enough.
 Each line's distinct sites are estimated with a HyperLogLog sketch, which merges by plain
 aggregation whatever the number of copies. Lines whose estimate lies near the threshold get
 an exact distinct count, so the result does not depend on the sketch's error.
@@ -13,36 +14,42 @@ from pyspark.sql import functions as F
 from rastro.llm.tables import join_counted, site_of, stored
 
 MIN_SITES = 10
+#: Sites that are enough for a line of LONG_CHARS or more, about twenty words.
+MIN_SITES_LONG = 3
+LONG_CHARS = 100
 SKETCH_BITS = 11
 #: Estimates within this share of the threshold are counted exactly; the sketch's standard error is 2.3%.
 NEAR = 0.2
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """Each line with a word: doc_id, site, at (its index), line (64-bit hash without outer blanks)."""
+    """Each line with a word: doc_id, site, at (its index), line (64-bit hash without outer blanks), long."""
     return (documents.select("doc_id", site_of(F.col("source")).alias("site"),
                              F.posexplode_outer(F.split("text", "\n")).alias("at", "line"))
             .withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r"))).filter("line != ''")
-            .withColumn("line", F.xxhash64("line")))
+            .select("doc_id", "site", "at", F.xxhash64("line").alias("line"), (F.length("line") >= LONG_CHARS).alias("long")))
 
 
-def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Lines found on ``min_sites`` sites or more, with their first occurrence by doc_id and index."""
-    low, high = min_sites * (1 - NEAR), min_sites * (1 + NEAR)
+def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES, min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
+    """Lines found on ``min_sites`` sites or more (long ones: ``min_sites_long``), with their first occurrence by doc_id and index."""
+    needed = F.when(F.col("long"), min_sites_long).otherwise(min_sites)
+    low, high = needed * (1 - NEAR), needed * (1 + NEAR)
     spread = stored(
-        lines.groupBy("line")
+        lines.groupBy("line", "long")
         .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min(F.struct("doc_id", "at")).alias("first"))
-        .select("line", "first", F.hll_sketch_estimate("sites").alias("sites")).filter(F.col("sites") >= low))
+        .select("line", "long", "first", F.hll_sketch_estimate("sites").alias("sites")).filter(F.col("sites") >= low))
     near = spread.filter(F.col("sites") <= high)
-    exact = (join_counted(lines, near.select("line"), "line", "left_semi").select("line", "site").distinct()
-             .groupBy("line").count().filter(F.col("count") >= min_sites))
+    exact = (join_counted(lines, near.select("line"), "line", "left_semi").select("line", "long", "site").distinct()
+             .groupBy("line", "long").count().filter(F.col("count") >= needed))
     return stored(spread.filter(F.col("sites") > high).select("line", "first")
                   .unionByName(near.join(exact, "line", "left_semi").select("line", "first")))
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
     """Documents without the repeats of lines that occur on ``min_sites`` distinct sources or more.
 
+    For lines of LONG_CHARS or more, ``min_sites_long`` sources are enough.
+
     The first occurrence of such a line, by doc_id and then by place, stays, so that no content is
     lost altogether. Lines are compared without outer blanks; lines without a word stay. Every document
     stays, with its columns, an emptied one with an empty text; n_removed_lines is added. A null
@@ -50,7 +57,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     """
     rows = documents.drop("n_removed_lines")
     lines = text_lines(rows)
-    repeats = (join_counted(lines, boilerplate(lines, min_sites), "line", "inner")
+    repeats = (join_counted(lines, boilerplate(lines, min_sites, min_sites_long), "line", "inner")
                .filter(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("at").alias("__drop")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__drop", i)), "\n")

@@ -172,6 +172,14 @@ def test_boilerplate_lines(spark):
             assert got[doc_id] == (text, 0)
 
 
+def test_long_boilerplate_needs_few_sites(spark):
+    passage = sentence(random.Random(8), 60)
+    rows = [(k, f"{passage}\nown {k}", f"site{k % 3}") for k in range(6)]
+    rows += [(10 + k, f"{passage} on two\nown {k}", f"site{k % 2}") for k in range(6)]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {k: f"own {k}" if 0 < k < 10 else text for k, text, _ in rows}
+
+
 def test_license_notices(spark, documents):
     filler = sentence(random.Random(3), 70)
     rows = [(1, f"{filler}\nReleased under the MIT License.", "a"),
