@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 from rastro.llm.tables import with_fields
 
 SPACE = "▁"
+#: Each run of spaces with the word after it; everything; and a space after something else.
+PARTS, WHOLE, ACROSS = re.compile(f"{SPACE}+[^{SPACE}]*"), re.compile("(?s:.+)"), re.compile(f"[^{SPACE}]{SPACE}")
 UNKNOWN_PENALTY = 10.0
 CACHE_WORDS = 400_000
 
@@ -32,7 +35,8 @@ class UnigramCounter:
     their end, longest first, and each position keeps its best score and number of pieces. Ties follow the
     tokenizer's rule: a later candidate must be strictly better, so the longest piece stays. A character that is no
     piece may be unknown, at the lowest score less a penalty, and counts as its UTF-8 bytes. Spaces are
-    written as U+2581 at the start of words and no piece spans two words, so a text's count is the sum over its words.
+    written as U+2581. A text is cut before each run of them, so a piece may hold several spaces, and its count is
+    the sum over the parts. With a vocabulary that has a piece across such a cut, texts are counted whole.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float]], cache_words: int = CACHE_WORDS):
@@ -42,6 +46,7 @@ class UnigramCounter:
         self.matches.make_automaton()
         self.unknown = min((s for _, s in vocabulary), default=0.0) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
+        self.parts = WHOLE if any(ACROSS.search(piece) for piece, _ in vocabulary) else PARTS
         self.cache_words = cache_words
 
     def word(self, word: str) -> int:
@@ -74,10 +79,10 @@ class UnigramCounter:
             return 0
         total, known = 0, self.known
         text = text.replace(" ", SPACE)
-        for word in text[text.startswith(SPACE):].split(SPACE):
+        for word in self.parts.findall(text if text.startswith(SPACE) else SPACE + text):
             n = known.get(word)
             if n is None:
-                n = self.word(SPACE + word)
+                n = self.word(word)
                 if len(word) <= 64:
                     if len(known) >= self.cache_words:
                         known.clear()

@@ -140,6 +140,18 @@ def test_token_counts_agree_with_the_tokenizer(documents, rows):
     assert got == {doc_id: len(reference.encode(text or "").ids) for doc_id, text, _ in rows}
 
 
+@pytest.mark.parametrize("more", [[], ["a▁b", "b▁▁"]])
+def test_pieces_of_several_spaces(more):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    vocabulary = [(x, -8.0) for x in "▁ab\n"] + [(x, -9.5) for x in ("▁▁", "▁▁▁▁", "▁▁a", "▁b", "ab", *more)]
+    reference = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
+    reference.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
+    counter = tokens.UnigramCounter(vocabulary)
+    for text in ("a    b", "    ab\n        a  b", "a   ", "  ", "a b  a", " a", "b       ab     "):
+        assert counter.text(text) == len(reference.encode(text).ids), text
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(1)
     rows = [(k, " ".join(["w"] * rng.randint(0, 30)), (None, "a", "b", "é", "z")[k % 5 if k % 3 else 1]) for k in range(900)]
