@@ -12,38 +12,112 @@ counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rastro.llm.text import with_shingles
+from rastro.llm.text import SHINGLE_WORDS, with_shingles
 
 BANDS = 12
+WORD = re.compile(r"[^\W_]+")
 MIN_SHARE = 0.75
 
-#: License identifiers and the notices by which texts usually declare them.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
+#: Notices of up to so many shingles must be there as a whole: in them a single word can name another license or version.
+WHOLE = 16
+
+#: How texts name a license.
+NAMES = {
+    "MIT": ["MIT License", "Expat License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License",
+                   "Apache-2.0 License", "Apache Software License 2.0"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0",
+                "Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense license"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0", "Creative Commons CC0 1.0"],
+}
+VERBS = ("licensed", "released", "distributed", "available", "published", "provided", "shared")
+
+#: GNU licenses: identifier, name, short name, versions with the date in the title of their text.
+GNU = [
+    ("GPL", "General Public License", "GPL", {"2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "Lesser General Public License", "LGPL", {"2.1": "February 1999", "3": "29 June 2007"}),
+    ("AGPL", "Affero General Public License", "AGPL", {"3": "19 November 2007"}),
+]
+#: Creative Commons licenses: the short and the long form of their terms.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+           "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Passages of license texts and of the headers that they ask for.
+PASSAGES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met:"),
+    # Only in the text with two clauses does the disclaimer follow the second.
+    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
 
 
+def usual_notices() -> list[tuple[str, str]]:
+    """License identifiers and the notices by which texts usually declare them."""
+    names = [(license, name) for license, own in NAMES.items() for name in own]
+    found = list(PASSAGES)
+    for code, name, short, versions in GNU:
+        for version, date in versions.items():
+            license = f"{code}-{version if '.' in version else version + '.0'}"
+            forms = {version, license.removeprefix(f"{code}-")}
+            names += [(license, f"{title} {mark}{form}") for title in (f"GNU {name}", f"GNU {short}", short)
+                      for mark in ("version ", "v", "v. ", "") for form in forms]
+            names += [(license, f"{short}v{form} license") for form in forms]
+            found += [(license, f"GNU {name} as published by the Free Software Foundation; {either}version {version} of the License")
+                      for either in ("either ", "")]
+            found.append((license, f"GNU {name} Version {version}, {date}"))
+    for code, terms in COMMONS.items():
+        for version in ("4.0", "3.0", "2.0"):
+            names += [(f"CC-{code}-{version}", name) for name in (
+                f"CC {code} {version}", f"CC-{code}-{version}", f"Creative Commons {terms} {version}", f"Creative Commons {code} {version}")]
+    for license, name in names:
+        under = [f"under {article}{name}" for article in ("the ", "a ", "an ", "")]
+        found += [(license, notice if enough(notice) else f"{verb} {notice}") for notice in under for verb in VERBS]
+        found += [(license, f"{start} {notice}") for notice in under for start in ("licensed", "this work is licensed")]
+        found += [(license, f"{lead} the {name}") for lead in ("terms of", "conditions of", "covered by", "subject to")]
+    found += [(license, notice.replace("License", "Licence")) for license, notice in found]
+    return sorted({(license, " ".join(WORD.findall(notice.lower()))) for license, notice in found if enough(notice)})
+
+
+def enough(notice: str) -> bool:
+    """Whether a notice has a whole shingle; a shorter one would only match a text of these words alone."""
+    return len(WORD.findall(notice)) >= SHINGLE_WORDS
+
+
+def plain_words(text: Column) -> Column:
+    """A text's runs of letters and digits, so that neither punctuation nor comment marks count."""
+    return F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
+
+
 def notice_shingles(notices: DataFrame, bands: int = BANDS) -> DataFrame:
     """Distinct shingles of each notice (license, notice), with those that are a MinHash value marked."""
     named = notices.select("license", "notice", F.xxhash64("license", "notice").alias("template")).distinct()
-    rows = with_shingles(named, "notice").withColumn("grams", F.array_distinct("grams")).filter("grams is not null")
+    rows = with_shingles(named.withColumn("notice", plain_words(F.col("notice"))), "notice").withColumn("grams", F.array_distinct("grams")).filter("grams is not null")
     least = F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(
         F.transform("grams", lambda gram: F.struct(F.xxhash64(gram, band).alias("order"), gram.alias("gram"))))["gram"])
     return (rows.withColumn("least", least)
@@ -55,20 +129,21 @@ def scan(documents: DataFrame, notices: DataFrame | None = None, bands: int = BA
          min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and license found: doc_id, license, share, first_word.
 
-    share is the largest part of a notice's distinct five-word shingles (letter case is
-    ignored) found in one window, min_share at least; first_word is the position of the first
+    share is the largest part of a notice's distinct five-word shingles (letter case and punctuation are
+    ignored) found in one window, min_share at least, and 1 for a notice of up to WHOLE shingles. Words are runs of
+    letters and digits; first_word is the position of the first
     shingle of the first such window. Documents without a notice, with a null or blank text, or
     with fewer than five words (unless they equal a short notice) give no row. ``notices`` is a small
     hand-kept table (license, notice), sent to all executors; repeated rows count once.
     """
     if notices is None:
-        notices = documents.sparkSession.createDataFrame(NOTICES, "license string, notice string")
-    grams = with_shingles(documents.select("doc_id", "text"), "text").select("doc_id", F.posexplode_outer("grams").alias("at", "gram"))
+        notices = documents.sparkSession.createDataFrame(usual_notices(), "license string, notice string")
+    grams = with_shingles(documents.select("doc_id", plain_words(F.col("text")).alias("text")), "text").select("doc_id", F.posexplode_outer("grams").alias("at", "gram"))
     found = grams.join(F.broadcast(notice_shingles(notices, bands)), "gram")
     window = F.floor(F.col("at") / F.col("n"))
     return (found.withColumn("window", F.explode(F.array(window, window - 1)))
             .groupBy("doc_id", "license", "template", "n", "window")
             .agg(F.count_distinct("gram").alias("shared"), F.max("is_least").alias("retrieved"), F.min("at").alias("at"))
-            .filter(F.col("retrieved") & (F.col("shared") >= F.lit(min_share) * F.col("n")))
+            .filter(F.col("retrieved") & (F.col("shared") >= F.when(F.col("n") <= WHOLE, 1.0).otherwise(min_share) * F.col("n")))
             .groupBy("doc_id", "license")
             .agg(F.max(F.col("shared") / F.col("n")).alias("share"), F.min("at").alias("first_word")))

@@ -201,6 +201,24 @@ def test_license_notices(spark, documents):
     assert licenses.scan(documents).count() == 0
 
 
+def test_other_wordings_of_licenses(spark):
+    """Made-up notices in usual wordings, each with the licenses that it names."""
+    cases = [
+        ("This tool is released under the MIT License, see below", {"MIT"}), ("Licensed under the MIT license", {"MIT"}),
+        ("you may use it under the terms of the (MIT) licence!", {"MIT"}), ("The text is available under CC BY-SA 4.0;", {"CC-BY-SA-4.0"}),
+        ("licensed under a Creative Commons Attribution 4.0 International License", {"CC-BY-4.0"}),
+        ("It is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        ("# under the terms of the GNU Lesser General Public License as published\n# by the Free Software Foundation; either\n"
+         "# version 3 of the License, or later", {"LGPL-3.0"}),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007", {"AGPL-3.0"}),
+        (" * Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby granted, "
+         "provided that the above\n * copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR", {"BSD-2-Clause"}),
+        ("Published under the CC0 1.0 dedication", {"CC0-1.0"}), ("she was released under the MIT bridge", set())]
+    found = licenses.scan(spark.createDataFrame([(k, text, None) for k, (text, _) in enumerate(cases)], SCHEMA)).collect()
+    assert {k: {r["license"] for r in found if r["doc_id"] == k} for k in range(len(cases))} == {k: x for k, (_, x) in enumerate(cases)}
+
+
 def test_benchmark_items_in_documents(spark):
     rng = random.Random(11)
     items = [(k, sentence(rng, 40)) for k in range(4)] + [(8, "just three words"), (9, None)]
