@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rastro.llm import decontamination, language, licenses, lines, mixing, ngram_join, quality, repeats, tokens, toxicity
+from rastro.llm import (decontamination, language, licenses, lines, mixing, ngram_join, quality, ranked_search, repeats,
+                        simhash_trees, tokens, toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,14 @@ def ngram_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the byte strings of earlier documents."""
     return repeats.without_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, table(spark, tables_dir, "benchmark"))
+
+
+def fingerprint_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and component of near duplicates of every document."""
+    return simhash_trees.near_duplicates(table(spark, tables_dir, "documents"))
