@@ -2,12 +2,11 @@
 
 A document is read as overlapping text windows, each twice as long as a notice and
 starting every notice length, so that each stretch as long as the notice lies whole in
-one window. Every template has ``bands`` MinHash values of one row each: its smallest
-shingle under ``bands`` hash orders. A window can only agree with a template in a band
-when it holds that shingle, so the windows to look at come from one join with these
-shingles. A window with a share c of the template's shingles is found with a probability
-of at least 1 - (1 - c)^bands: over 0.9999999 for c = 0.75 and 12 bands. The share is then
-counted exactly.
+one window. Every template has MinHash values of one row each: its smallest
+shingle under as many hash orders as it has bands. A window is retrieved for a template when it
+holds one of these shingles. That finds a window with a share c of the template's shingles with a probability
+of at least 1 - (1 - c)^bands: over 0.9999999 for c = 0.75 and 12 bands, and always with a single band for short notices,
+which must be there as a whole. The share is then counted exactly in the windows retrieved.
 """
 
 from __future__ import annotations
@@ -114,36 +113,51 @@ def plain_words(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
 
 
-def notice_shingles(notices: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Distinct shingles of each notice (license, notice), with those that are a MinHash value marked."""
+def templates(notices: DataFrame, bands: int = BANDS, whole: int = WHOLE) -> DataFrame:
+    """Each notice (license, notice) with the distinct shingles it has, n of them, and those that retrieve windows for it."""
     named = notices.select("license", "notice", F.xxhash64("license", "notice").alias("template")).distinct()
-    rows = with_shingles(named.withColumn("notice", plain_words(F.col("notice"))), "notice").withColumn("grams", F.array_distinct("grams")).filter("grams is not null")
-    least = F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(
+    rows = (with_shingles(named.withColumn("notice", plain_words(F.col("notice"))), "notice")
+            .withColumn("grams", F.array_distinct("grams")).filter("grams is not null"))
+    orders = F.sequence(F.lit(1), F.when(F.size("grams") > whole, bands).otherwise(1))
+    least = F.transform(orders, lambda band: F.array_min(
         F.transform("grams", lambda gram: F.struct(F.xxhash64(gram, band).alias("order"), gram.alias("gram"))))["gram"])
-    return (rows.withColumn("least", least)
-            .select("license", "template", F.size("grams").alias("n"), "least", F.explode("grams").alias("gram"))
-            .select("license", "template", "n", "gram", F.array_contains("least", F.col("gram")).alias("is_least")))
+    return rows.select("license", "template", F.size("grams").alias("n"), "grams", F.array_distinct(least).alias("least"))
 
 
 def scan(documents: DataFrame, notices: DataFrame | None = None, bands: int = BANDS,
-         min_share: float = MIN_SHARE) -> DataFrame:
+         min_share: float = MIN_SHARE, whole: int = WHOLE) -> DataFrame:
     """One row per document and license found: doc_id, license, share, first_word.
 
     share is the largest part of a notice's distinct five-word shingles (letter case and punctuation are
-    ignored) found in one window, min_share at least, and 1 for a notice of up to WHOLE shingles. Words are runs of
+    ignored) found in one window, min_share at least, and 1 for a notice of up to ``whole`` shingles. Words are runs of
     letters and digits; first_word is the position of the first
     shingle of the first such window. Documents without a notice, with a null or blank text, or
     with fewer than five words (unless they equal a short notice) give no row. ``notices`` is a small
     hand-kept table (license, notice), sent to all executors; repeated rows count once.
+
+    Only shingles that some notice has leave the scan of the texts. They are gathered by sections of a document twice as
+    long as the longest notice, each with the section after it, so that a window lies whole in the section where it starts.
     """
     if notices is None:
         notices = documents.sparkSession.createDataFrame(usual_notices(), "license string, notice string")
-    grams = with_shingles(documents.select("doc_id", plain_words(F.col("text")).alias("text")), "text").select("doc_id", F.posexplode_outer("grams").alias("at", "gram"))
-    found = grams.join(F.broadcast(notice_shingles(notices, bands)), "gram")
-    window = F.floor(F.col("at") / F.col("n"))
-    return (found.withColumn("window", F.explode(F.array(window, window - 1)))
-            .groupBy("doc_id", "license", "template", "n", "window")
-            .agg(F.count_distinct("gram").alias("shared"), F.max("is_least").alias("retrieved"), F.min("at").alias("at"))
-            .filter(F.col("retrieved") & (F.col("shared") >= F.when(F.col("n") <= WHOLE, 1.0).otherwise(min_share) * F.col("n")))
+    known = templates(notices, bands, whole)
+    section = F.lit(2 * (known.agg(F.max("n")).first()[0] or 1))
+    grams = (with_shingles(documents.select("doc_id", plain_words(F.col("text")).alias("text")), "text")
+             .select("doc_id", F.posexplode_outer("grams").alias("at", "gram")))
+    hits = grams.join(F.broadcast(known.select(F.explode("grams").alias("gram")).distinct()), "gram", "left_semi")
+    own = F.floor(F.col("at") / section)
+    sections = (hits.withColumn("section", F.explode(F.array(own, own - 1)))
+                .groupBy("doc_id", "section").agg(F.collect_set(F.struct("at", "gram")).alias("hits")))
+    retrieving = known.select("license", "template", "n", "grams", F.explode("least").alias("gram"))
+    window = F.floor(F.col("hit.at") / F.col("n"))
+    retrieved = (sections.select("*", F.explode("hits").alias("hit")).withColumn("gram", F.col("hit.gram"))
+                 .join(F.broadcast(retrieving), "gram")
+                 .withColumn("start", F.explode(F.array(window * F.col("n"), (window - 1) * F.col("n"))))
+                 .filter(F.floor(F.col("start") / section) == F.col("section")))
+    inside = F.filter("hits", lambda hit: (hit["at"] >= F.col("start")) & (hit["at"] < F.col("start") + 2 * F.col("n"))
+                      & F.array_contains("grams", hit["gram"]))
+    counted = (retrieved.select("doc_id", "license", "n", inside.alias("inside"))
+               .select("doc_id", "license", "n", F.size(F.array_distinct("inside.gram")).alias("shared"), F.array_min("inside.at").alias("at")))
+    return (counted.filter(F.col("shared") >= F.when(F.col("n") <= whole, 1.0).otherwise(min_share) * F.col("n"))
             .groupBy("doc_id", "license")
             .agg(F.max(F.col("shared") / F.col("n")).alias("share"), F.min("at").alias("first_word")))

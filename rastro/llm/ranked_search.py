@@ -25,9 +25,9 @@ from rastro.llm.tables import stored
 
 BLOCK = 512
 #: Documents are gathered up to so many terms, and then dealt to blocks by size, since a block's longest sets its height.
-HELD_TERMS = 2_000_000
+HELD_TERMS = 500_000
 #: Bits of the largest signature of a block with more than eight documents.
-MATRIX_BITS = 1 << 26
+MATRIX_BITS = 1 << 25
 BITS_PER_KEY = 8
 HASHES = 3
 #: Queries that are searched together; more are searched in turns.
