@@ -43,11 +43,6 @@ def invoice_key(c) -> Column:
     return F.when(s != "", pad_invoice(s))
 
 
-def has_invoice_number(c) -> Column:
-    """True when the value carries a non-zero digit (null -> false)."""
-    return F.coalesce(strip_zeros(digits_only(c)) != "", F.lit(False))
-
-
 def doc_key(c) -> Column:
     """Zero-trimmed document number text; null stays null."""
     return strip_zeros(c)

@@ -84,18 +84,19 @@ def keyed_lines(manifest: DataFrame, sellers: SellerAliases) -> DataFrame:
 
 
 def unified_base(manifest: DataFrame, tracking: DataFrame, documents: DataFrame, invoice_days: DataFrame,
-                 sheet: DataFrame, sellers: SellerAliases) -> DataFrame:
+                 sheet: DataFrame, sellers: SellerAliases, keep: tuple[str, ...] = ()) -> DataFrame:
     """The base over distinct, retained manifest lines and the four sources, each unique on its invoice and seller.
 
     emissao is the first day on or after the order day on which the seller issued an invoice of this number, since
-    numbers are used again in later years; without one it is the manifest's.
+    numbers are used again in later years; without one it is the manifest's. ``keep`` names columns to have besides, of the
+    manifest or the join key (invoice, seller).
     """
     known = known_by_invoice({"tracking": tracking, "documento": documents, "nota": invoice_days,
                               "planilha": sheet.withColumnRenamed("nota_fiscal_explode", "nf")})
     own = {c: F.when(F.col("tracked"), D.plausible_date(c)) for c in ["emissao", *STAGE_DATES]}
     issued = F.array_min(F.filter("known_invoice_days", lambda day: day >= F.col("dt_pedido")))
     return keyed_lines(manifest, sellers).join(known, ["invoice", "seller"], "left").select(
-        *LINE_COLUMNS,
+        *keep, *LINE_COLUMNS,
         F.ifnull(issued, own["emissao"]).alias("emissao"),
         *[F.ifnull(own[c], F.col(f"known_{c}")).alias(c) for c in STAGE_DATES],
         F.when(own["data_entrega"].isNotNull(), "manifest").otherwise(F.col("known_source")).alias("fonte_entrega_cd"),

@@ -7,7 +7,6 @@ optional ``RunParams``, and returns the result DataFrame (lazy).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rastro.functions import keys as K
 from rastro.operators import audits, ingest
@@ -88,10 +87,3 @@ def duplicate_profile(spark: SparkSession, base_dir: str, params: RunParams | No
         T.TRACKING: i.table(T.TRACKING),
         T.PORTAL_COMMANDS: i.table(T.PORTAL_COMMANDS),
     })
-
-
-def eligible_doc_rows(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Air document rows that pass the eligibility rules (for inspection)."""
-    i = Inputs(spark, base_dir, params)
-    return ingest.eligible_docs(i.table(T.CARRIER_DOCS), i.sellers).select(
-        "cte_key", "seller_key", "nf", "emissao", F.col("situacao"))
