@@ -45,8 +45,9 @@ WHERE emissao <= DATE '2026-10-18' AND {_NO_LATER}"""
 
 RECENT_ORDERS = f"""
 SELECT pedido_compra, max(n_fornecedor) AS seller, max(dt_pedido) AS dt_pedido
-FROM ({UNIFIED_BASE}) b WHERE pedido_compra IS NOT NULL
-GROUP BY pedido_compra HAVING max(dt_pedido) BETWEEN DATE '2026-10-13' AND DATE '2026-10-18'"""
+FROM ({UNIFIED_BASE}) b
+WHERE pedido_compra IS NOT NULL AND dt_pedido BETWEEN DATE '2026-10-13' AND DATE '2026-10-18'
+GROUP BY pedido_compra"""
 
 _CLASSIFIED = f"""
 SELECT pedido_compra, dt_pedido,

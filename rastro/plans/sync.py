@@ -8,6 +8,7 @@ run against empty targets looks like.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import replace
 
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rastro.functions import dates as D
+from rastro.operators import ingest
 from rastro.operators import orders as O
+from rastro.operators import parts
 from rastro.operators import sync as Y
 from rastro.operators import unify
 from rastro.plans.inputs import Inputs
@@ -47,14 +50,16 @@ AUDIT = "tabela string, total_origem bigint, inseridos bigint, removidos bigint,
 
 def run_manifest_sync(spark: SparkSession, base_dir: str, publish_root: str,
                       params: RunParams | None = None) -> tuple[DataFrame, DataFrame]:
-    """Publish the retained manifest and log the run; returns the change set against the mirror and the audit row.
+    """Publish the retained manifest and log the run; returns the change set against the copy before and the audit row.
 
-    The content is written once; guard, change set and audit read the written version. ``ShrinkGuardError``
-    is raised before anything becomes current when the source shrank."""
+    That copy is the version published here last, and before the first one the manifest's mirror, so a second run on the same
+    feed changes nothing. The content is written once; guard, change set and audit read the written version.
+    ``ShrinkGuardError`` is raised before anything becomes current when the source shrank."""
     i = Inputs(spark, base_dir, params)
     table_dir, version = f"{publish_root.rstrip('/')}/entregas_mkt", uuid.uuid4().hex
+    target = (Y.read_published(spark, table_dir, i.manifest_retained().schema) if Y.current_version(spark, table_dir)
+              else T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR))
     source = Y.write_version(i.manifest_retained(), table_dir, version)
-    target = T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR)
     Y.check_guard(source, target, "entregas_mkt")
     changes = Y.change_set(source, target)
     audit = log_run(Y.audit_row(changes, source, "entregas_mkt", i.params.run_time), publish_root, version)
@@ -116,6 +121,40 @@ def ready_source(spark: SparkSession, base_dir: str, params: RunParams | None =
     return rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("source"), "n_rows")
 
 
+# -- the base by order month ---------------------------------------------------------
+
+def run_base_month_refresh(spark: SparkSession, base_dir: str, table_dir: str,
+                           params: RunParams | None = None) -> DataFrame:
+    """Bring the base published by order month up to date; only months whose rows changed are written again.
+
+    Returns a row per month, old or new: mes, linhas, inseridas, removidas, regravado. Before the first refresh the base is
+    published as the previous run had it, from the manifest's mirror. The new base is compared as it is computed,
+    and computed again for the changed months alone, which are few between two runs; the feeds must not change meanwhile."""
+    i = Inputs(spark, base_dir, replace(params or RunParams(), published_dir=None))
+    base, month = i.unified_base(), D.month_key("dt_pedido")
+    if not parts.folders(spark, table_dir)[0]:
+        before = Inputs(spark, base_dir, i.params)
+        before.use_manifest(ingest.rolling_retention(
+            T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR).distinct(), i.params.today))
+        seed = before.unified_base()
+        parts.replace_parts(seed, table_dir, month, [])
+    report = spark.createDataFrame(
+        parts.pairing(base, parts.read_parts(spark, table_dir, base.schema), month).collect(),
+        "mes string, linhas bigint, inseridas bigint, removidas bigint")
+    report = report.withColumn("regravado", F.col("inseridas") + F.col("removidas") > 0)
+    changed = [r["mes"] for r in report.where("regravado").collect()]
+    if changed:
+        first_days = [dt.date.fromisoformat(f"{mes}-01") for mes in changed if mes]
+        in_changed = F.trunc("dt_pedido", "month").isin(first_days) | (F.col("dt_pedido").isNull() & F.lit(None in changed))
+        parts.replace_parts(base.where(in_changed), table_dir, month, changed)
+    return report
+
+
+def base_month_refresh(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """What the refresh of the base by order month changed, in a fresh folder."""
+    return run_base_month_refresh(spark, base_dir, f"{_fresh_root(spark, 'base')}/base_geral", params)
+
+
 # -- the scheduled run ------------------------------------------------------------
 
 def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,

@@ -73,3 +73,13 @@ UNION ALL SELECT 'kpi_seller_month', (SELECT count(*) FROM ({KPI_SELLER_MONTH})
 UNION ALL SELECT 'lead_time_weekly', (SELECT count(*) FROM ({LEAD_TIME_WEEKLY}) c)
 UNION ALL SELECT 'collections_monthly', (SELECT count(*) FROM ({COLLECTIONS_MONTHLY}) d)
 UNION ALL SELECT 'order_lead_monthly', (SELECT count(*) FROM ({ORDER_LEAD_MONTHLY}) e)"""
+
+BASE_MONTH_REFRESH = f"""
+WITH both_versions AS (
+  SELECT to_json(a)::VARCHAR AS line, dt_pedido, 1 AS n, 0 AS o FROM ({UNIFIED_BASE}) a
+  UNION ALL
+  SELECT to_json(b)::VARCHAR, dt_pedido, 0, 1 FROM ({UNIFIED_BASE.replace("manifest_lines", "manifest_mirror")}) b),
+lines AS (SELECT strftime(dt_pedido, '%Y-%m') AS mes, sum(n) AS n, sum(o) AS o FROM both_versions GROUP BY line, dt_pedido)
+SELECT mes, CAST(sum(n) AS BIGINT) AS linhas, CAST(sum(greatest(n - o, 0)) AS BIGINT) AS inseridas,
+  CAST(sum(greatest(o - n, 0)) AS BIGINT) AS removidas, sum(abs(n - o)) > 0 AS regravado
+FROM lines GROUP BY mes"""
