@@ -9,15 +9,12 @@ The portal's mutable tables are rebuilt by replaying their command logs.
 
 * The collection workflow (release / block / seen / collected / received /
   undo) is a state machine whose transitions depend on the current state, so
-  it needs the commands in order. Each command is turned into a *transition
-  table*: for each of the 12 discrete states (released x seen x status) the
-  next state, whether the command is rejected there, and its effect on each
-  time field (keep / set to the command time / clear). Composing two tables
-  is associative, so the fold is split: commands are first folded inside
-  (collection, hour) buckets - contiguous in time order, folded in parallel -
-  and the per-bucket tables of a collection are then composed in bucket
-  order. No task ever holds more than one collection-hour of commands or one
-  table per hour of a collection's history.
+  it needs the commands in order. A stretch of commands is folded into a *table*: for each state
+  before it, the state after it, the number of rejected commands and the effect on each time field
+  (keep / set to a time / clear). Tables of adjacent stretches compose, so commands are first folded by
+  (collection, hour), in parallel, and the hours of a collection are then composed in order. Only the time, number and
+  word of a command are shuffled. Whether a collection's carrier takes status commands is part of the state, so the fold
+  does not need the collections.
 """
 
 from __future__ import annotations
@@ -44,135 +41,120 @@ def cancel_fold(commands: DataFrame) -> DataFrame:
 
 # -- collection workflow ---------------------------------------------------------
 
-PENDING, COLLECTED, RECEIVED = 0, 1, 2
-STATUS_NAMES = {PENDING: "pendente", COLLECTED: "coletado", RECEIVED: "recebido"}
+PENDING, COLLECTED, RECEIVED = "pendente", "coletado", "recebido"
 # Carrier whose collections take warehouse status commands.
 STATUS_CARRIER = "AEROVALE"
+BLOCKED, RELEASED, SEEN = "bloqueado", "liberado", "visto"
 KEEP, SET, CLEAR = 0, 1, 2
 FIELDS = ("liberado_em", "visto_cd_em", "coletado_em", "recebido_em")
-N_STATES = 12
 BUCKET = "hour"
 
-
-def state_index(released: int, seen: int, status: int) -> int:
-    return released * 6 + seen * 3 + status
-
-
-def _decode(s: int) -> tuple[int, int, int]:
-    return s // 6, (s // 3) % 2, s % 3
-
-
-def _transition(cmd: str, s: int, air: bool):
-    """(next state, rejected, {field: effect}) of one command in state ``s``."""
-    released, seen, status = _decode(s)
-    keep = {f: KEEP for f in FIELDS}
-    if cmd == "liberar":
-        return state_index(1, 0, status), 0, {**keep, "liberado_em": SET, "visto_cd_em": CLEAR}
-    if cmd == "bloquear":
-        return state_index(0, 0, status), 0, {**keep, "liberado_em": CLEAR, "visto_cd_em": CLEAR}
-    if cmd == "visto":
-        if released and not seen:
-            return state_index(1, 1, status), 0, {**keep, "visto_cd_em": SET}
-        return s, 0, keep
-    if cmd in ("coletado", "recebido", "desfazer") and released and air:
-        if cmd == "coletado" and status == PENDING:
-            return state_index(released, seen, COLLECTED), 0, {**keep, "coletado_em": SET}
-        if cmd == "recebido" and status in (PENDING, COLLECTED):
-            eff = {**keep, "recebido_em": SET}
-            if status == PENDING:
-                eff["coletado_em"] = SET
-            return state_index(released, seen, RECEIVED), 0, eff
-        if cmd == "desfazer" and status == RECEIVED:
-            return state_index(released, seen, COLLECTED), 0, {**keep, "recebido_em": CLEAR}
-        if cmd == "desfazer" and status == COLLECTED:
-            return state_index(released, seen, PENDING), 0, {**keep, "coletado_em": CLEAR}
-    return s, 1, keep
-
-
-def _table_literal(cmd: str, air: bool) -> str:
-    """SQL array literal of the transition table of one command; time
-    effects carry the command's ``ts`` (a column of the row)."""
-    entries = []
-    for s in range(N_STATES):
-        nxt, rej, eff = _transition(cmd, s, air)
-        parts = [f"{nxt}", f"{rej}"]
-        for f in FIELDS:
-            parts += [f"{eff[f]}", "ts" if eff[f] == SET else "CAST(NULL AS TIMESTAMP)"]
-        entries.append("named_struct('o', {}, 'r', {}, {})".format(
-            parts[0], parts[1], ", ".join(
-                f"'k{i}', {parts[2 + 2 * i]}, 'v{i}', {parts[3 + 2 * i]}" for i in range(len(FIELDS)))))
-    return "array(" + ", ".join(entries) + ")"
-
-
-def _identity_literal() -> str:
-    entries = []
-    for s in range(N_STATES):
-        fields = ", ".join(f"'k{i}', {KEEP}, 'v{i}', CAST(NULL AS TIMESTAMP)" for i in range(len(FIELDS)))
-        entries.append(f"named_struct('o', {s}, 'r', 0, {fields})")
-    return "array(" + ", ".join(entries) + ")"
-
-
-def _compose_sql(f: str, g: str) -> str:
-    """SQL for table ``f`` followed by table ``g``."""
-    fields = []
-    for i in range(len(FIELDS)):
-        ge = f"element_at({g}, e.o + 1)"
-        fields.append(f"'k{i}', IF({ge}.k{i} = {KEEP}, e.k{i}, {ge}.k{i}), "
-                      f"'v{i}', IF({ge}.k{i} = {KEEP}, e.v{i}, {ge}.v{i})")
-    return (f"transform({f}, e -> named_struct('o', element_at({g}, e.o + 1).o, "
-            f"'r', e.r + element_at({g}, e.o + 1).r, {', '.join(fields)}))")
-
-
-def command_table(cmd_col: str = "_cmd", air_col: str = "_air") -> Column:
-    """Transition table of each command row (``ts`` is the command time)."""
-    cases = []
-    for cmd in ("liberar", "bloquear", "visto", "coletado", "recebido", "desfazer"):
-        if cmd in ("coletado", "recebido", "desfazer"):
-            cases.append(f"WHEN {cmd_col} = '{cmd}' AND {air_col} THEN {_table_literal(cmd, True)}")
-        cases.append(f"WHEN {cmd_col} = '{cmd}' THEN {_table_literal(cmd, False)}")
-    return F.expr("CASE " + " ".join(cases) + f" ELSE {_table_literal('?', False)} END")
-
-
-def _fold(sorted_tables: str) -> str:
-    return (f"aggregate({sorted_tables}, {_identity_literal()}, "
-            f"(acc, x) -> {_compose_sql('acc', 'x.t')})")
+#: (takes status commands, release, warehouse status). Without status commands a collection stays pending.
+STATES = ([(False, release, PENDING) for release in (BLOCKED, RELEASED, SEEN)]
+          + [(True, release, status) for release in (BLOCKED, RELEASED, SEEN) for status in (PENDING, COLLECTED, RECEIVED)])
+WORDS = ("liberar", "bloquear", "visto", "coletado", "recebido", "desfazer")
+#: Status commands: (word, status before) -> status after and effects on the time fields.
+STATUS_STEPS = {
+    ("coletado", PENDING): (COLLECTED, {"coletado_em": SET}),
+    ("recebido", PENDING): (RECEIVED, {"coletado_em": SET, "recebido_em": SET}),
+    ("recebido", COLLECTED): (RECEIVED, {"recebido_em": SET}),
+    ("desfazer", RECEIVED): (COLLECTED, {"recebido_em": CLEAR}),
+    ("desfazer", COLLECTED): (PENDING, {"coletado_em": CLEAR}),
+}
+TABLE = ("array<struct<after:int,rejected:bigint," + ",".join(f"k_{f}:int,v_{f}:timestamp" for f in FIELDS) + ">>")
+
+
+def step(word: str, state: tuple[bool, str, str]) -> tuple[tuple[bool, str, str], int, dict[str, int]]:
+    """State after one command, whether it is rejected, and its effects on the time fields."""
+    takes_status, release, status = state
+    if word == "liberar":
+        return (takes_status, RELEASED, status), 0, {"liberado_em": SET, "visto_cd_em": CLEAR}
+    if word == "bloquear":
+        return (takes_status, BLOCKED, status), 0, {"liberado_em": CLEAR, "visto_cd_em": CLEAR}
+    if word == "visto":
+        return ((takes_status, SEEN, status), 0, {"visto_cd_em": SET}) if release == RELEASED else (state, 0, {})
+    if takes_status and release != BLOCKED and (word, status) in STATUS_STEPS:
+        after, effects = STATUS_STEPS[word, status]
+        return (takes_status, release, after), 0, effects
+    return state, 1, {}
+
+
+def _steps_sql() -> str:
+    """All steps as a constant: by word (unknown ones last), then by state."""
+    def one(word: str, state: tuple[bool, str, str]) -> str:
+        after, rejected, effects = step(word, state)
+        return f"struct({STATES.index(after)} as after, {rejected} as rejected, " + ", ".join(
+            f"{effects.get(f, KEEP)} as k_{f}" for f in FIELDS) + ")"
+
+    return "array(" + ", ".join(f"array({', '.join(one(w, s) for s in STATES)})" for w in (*WORDS, "")) + ")"
+
+
+def _nothing_sql() -> str:
+    """The table of no command."""
+    fields = ", ".join(f"{KEEP}, cast(null as timestamp)" for _ in FIELDS)
+    return f"cast(array({', '.join(f'struct({k}, 0L, {fields})' for k in range(len(STATES)))}) as {TABLE})"
+
+
+def _then_sql(table: str, following: str, time: str) -> str:
+    """``table`` followed by a step or table, where a time field that is set takes the value ``time`` (with {f} for its name)."""
+    then = f"element_at({following}, e.after + 1)"
+    fields = ", ".join(f"if({then}.k_{f} = {KEEP}, e.k_{f}, {then}.k_{f}) as k_{f}, if({then}.k_{f} = {KEEP}, e.v_{f}, "
+                       f"if({then}.k_{f} = {SET}, {time.format(then=then, f=f)}, null)) as v_{f}" for f in FIELDS)
+    return f"transform({table}, e -> struct({then}.after as after, e.rejected + {then}.rejected as rejected, {fields}))"
+
+
+def numbered(commands: DataFrame) -> DataFrame:
+    """Commands by collection and hour: collection_id, hora, and comando with its time, number and word."""
+    word = F.coalesce(F.nullif(F.array_position(F.lit(list(WORDS)), F.lower(F.trim("command"))), F.lit(0)), F.lit(len(WORDS) + 1))
+    return commands.select("collection_id", F.date_trunc(BUCKET, "ts").alias("hora"),
+                           F.struct("ts", "command_id", word.cast("int").alias("word")).alias("comando"))
+
+
+def hour_commands(commands: DataFrame) -> DataFrame:
+    """The different commands of each collection and hour; repeated rows count once."""
+    return numbered(commands).groupBy("collection_id", "hora").agg(F.collect_set("comando").alias("comandos"))
+
+
+def hour_tables(hours: DataFrame) -> DataFrame:
+    """Each hour's commands, in the order of (ts, command_id), as one table."""
+    after = _then_sql("t", f"element_at({_steps_sql()}, x.word)", "x.ts")
+    return hours.select("collection_id", "hora", F.expr(
+        f"aggregate(array_sort(comandos), {_nothing_sql()}, (t, x) -> {after})").alias("tabela"))
+
+
+def collection_tables(hours: DataFrame) -> DataFrame:
+    """The tables of each collection's hours, composed in order: id, tabela."""
+    after = _then_sql("t", "x.tabela", "{then}.v_{f}")
+    in_order = hours.groupBy("collection_id").agg(F.array_sort(F.collect_list(F.struct("hora", "tabela"))).alias("horas"))
+    return in_order.select(F.col("collection_id").alias("id"),
+                           F.expr(f"aggregate(horas, {_nothing_sql()}, (t, x) -> {after})").alias("tabela"))
+
+
+def final_states(collections: DataFrame, tables: DataFrame) -> DataFrame:
+    """Workflow state of every collection after all that its table holds.
+
+    Start: pending, not released, nothing seen, no times."""
+    takes_status = F.coalesce(F.upper("transportadora").contains(STATUS_CARRIER), F.lit(False))
+    first = F.when(takes_status, STATES.index((True, BLOCKED, PENDING))).otherwise(STATES.index((False, BLOCKED, PENDING)))
+    out = (collections.select("id", first.alias("first")).join(tables, "id", "left")
+           .select("id", "first", F.get("tabela", F.col("first")).alias("e")))
+    state = F.coalesce("e.after", "first")
+    return out.select(
+        "id", F.get(F.lit([status for _, _, status in STATES]), state).alias("status_cd"),
+        F.get(F.lit([release != BLOCKED for _, release, _ in STATES]), state).alias("liberado"),
+        *[F.when(F.col(f"e.k_{f}") == SET, F.col(f"e.v_{f}")).alias(f) for f in FIELDS],
+        F.coalesce("e.rejected", F.lit(0)).cast("bigint").alias("rejeitados"))
 
 
 def workflow_replay(collections: DataFrame, commands: DataFrame) -> DataFrame:
     """Final workflow state of every collection after its commands.
 
-    Start: pending, not released, nothing seen, no times. Commands apply in
-    (ts, command_id) order; identical repeated rows count once; the command
+    Commands apply in (ts, command_id) order; identical repeated rows count once; the command
     word is trimmed and lower-cased; status commands need a released
     collection of the status carrier. Returns one row per collection id with
     the state and every time field, plus the number of rejected commands.
     """
-    col = collections.select(
-        "id", F.upper(F.col("transportadora")).contains(STATUS_CARRIER).alias("_air"))
-    cmds = (commands.select("command_id", "ts", "collection_id", "command").distinct()
-            .withColumn("_cmd", F.lower(F.trim("command"))))
-    cmds = cmds.join(col, cmds["collection_id"] == col["id"], "inner").drop("id")
-    cmds = cmds.withColumn("_table", command_table())
-    bucket = F.date_trunc(BUCKET, "ts").alias("_bucket")
-    per_bucket = (cmds.groupBy("collection_id", bucket).agg(F.array_sort(F.collect_list(
-        F.struct(F.col("ts").alias("ts"), F.col("command_id").alias("id"), F.col("_table").alias("t"))))
-        .alias("_items")))
-    per_bucket = per_bucket.select("collection_id", "_bucket", F.expr(_fold("_items")).alias("_table"))
-    per_collection = (per_bucket.groupBy("collection_id").agg(F.array_sort(F.collect_list(
-        F.struct(F.col("_bucket").alias("b"), F.col("_table").alias("t")))).alias("_items")))
-    per_collection = per_collection.select("collection_id", F.expr(_fold("_items")).alias("_table"))
-    start = state_index(0, 0, PENDING) + 1
-    final = per_collection.select("collection_id", F.element_at("_table", start).alias("e"))
-    out = collections.select("id").join(final, collections["id"] == final["collection_id"], "left")
-    state = F.coalesce(F.col("e.o"), F.lit(start - 1))
-    status_code = state % 3
-    status = (F.when(status_code == PENDING, F.lit(STATUS_NAMES[PENDING]))
-              .when(status_code == COLLECTED, F.lit(STATUS_NAMES[COLLECTED]))
-              .otherwise(F.lit(STATUS_NAMES[RECEIVED])))
-    times = [F.when(F.col(f"e.k{i}") == SET, F.col(f"e.v{i}")).alias(f) for i, f in enumerate(FIELDS)]
-    return out.select(
-        "id", status.alias("status_cd"), (F.floor(state / 6) == 1).alias("liberado"),
-        *times, F.coalesce(F.col("e.r"), F.lit(0)).cast("bigint").alias("rejeitados"))
+    return final_states(collections, collection_tables(hour_tables(hour_commands(commands))))
 
 
 def status_replay(collections: DataFrame, commands: DataFrame) -> DataFrame:
