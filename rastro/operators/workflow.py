@@ -221,6 +221,42 @@ def new_doc_candidates(current: DataFrame, portal: DataFrame, sheet: DataFrame,
             .select("cte", "seller", "notas", F.col("_by_d.ncoleta").alias("ncoleta")))
 
 
+# -- the collections table -------------------------------------------------------------
+
+COLLECTION = "id bigint, seller string, cte string, ncoleta string, origem string, liberado boolean, status_cd string"
+
+
+def shown_doc(c: str) -> Column:
+    """A document number without outer spaces and leading zeros; null when nothing is left."""
+    return F.nullif(K.strip_zeros(F.trim(c)), F.lit(""))
+
+
+def portal_rows(portal: DataFrame, states: DataFrame) -> DataFrame:
+    """The portal's own collections with the release and warehouse state that their commands lead to."""
+    return portal.select("id", "seller", shown_doc("cte").alias("cte"), "ncoleta", "origem").join(
+        states.select("id", "liberado", "status_cd"), "id", "left")
+
+
+def blocked_rows(candidates: DataFrame) -> DataFrame:
+    """Air documents (``new_doc_candidates``) as blocked collections."""
+    return candidates.select(F.lit(None).cast("bigint").alias("id"), "seller", shown_doc("cte").alias("cte"), "ncoleta",
+                             F.lit("cte").alias("origem"), F.lit(False).alias("liberado"), F.lit(PENDING).alias("status_cd"))
+
+
+def released_rows(eligible: DataFrame, sellers: SellerAliases) -> DataFrame:
+    """Sheet collections (``not_in_portal``) as released collections, under the display name of a known seller."""
+    named = sellers.attach_display(sellers.attach(eligible, "fornecedor", "_key"), "_key", "_name")
+    return named.select(F.lit(None).cast("bigint").alias("id"), F.coalesce("_name", "fornecedor").alias("seller"),
+                        shown_doc("cte").alias("cte"), "ncoleta", F.lit("planilha").alias("origem"),
+                        F.lit(True).alias("liberado"), F.lit(PENDING).alias("status_cd"))
+
+
+def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Collections that share neither the collection number nor the document with a known one."""
+    return (rows.join(portal_numbers(known), rows["ncoleta"] == F.col("_n"), "left_anti")
+            .join(portal_docs(known), rows["cte"] == F.col("_d"), "left_anti"))
+
+
 # -- request pre-fill -----------------------------------------------------------------
 
 def invoice_suggestion(requests: DataFrame, sheet: DataFrame, base: DataFrame) -> DataFrame:

@@ -23,16 +23,12 @@ from rastro.operators import sync as Y
 from rastro.operators import unify
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
-from rastro.session import checkpoint_dir
+from rastro.session import fresh_root
 from rastro.sources import tables as T
 
 PORTAL_COPY_DESCRIPTION = "Portal collections copy: lower-case names, refreshed by the scheduled run."
 
 
-def _fresh_root(spark: SparkSession, kind: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
-
-
 def hash_diff_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Change set between today's distinct manifest and the published mirror."""
     i = Inputs(spark, base_dir, params)
@@ -76,12 +72,12 @@ def log_run(audit: DataFrame, publish_root: str, version: str) -> DataFrame:
 
 def manifest_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Change set of the retained manifest against the published mirror, after publishing it to a fresh folder."""
-    return run_manifest_sync(spark, base_dir, _fresh_root(spark, "manifest"), params)[0]
+    return run_manifest_sync(spark, base_dir, fresh_root(spark, "manifest"), params)[0]
 
 
 def sync_audit(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Audit row of the manifest sync, as appended to the run log."""
-    return run_manifest_sync(spark, base_dir, _fresh_root(spark, "manifest"), params)[1]
+    return run_manifest_sync(spark, base_dir, fresh_root(spark, "manifest"), params)[1]
 
 
 def publish_snapshot_copy(spark: SparkSession, base_dir: str, out_dir: str,
@@ -95,7 +91,7 @@ def publish_snapshot_copy(spark: SparkSession, base_dir: str, out_dir: str,
 
 def snapshot_copy(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """The portal collections' copy, published to a fresh folder."""
-    return publish_snapshot_copy(spark, base_dir, f"{_fresh_root(spark, 'portal')}/coletas", params)
+    return publish_snapshot_copy(spark, base_dir, f"{fresh_root(spark, 'portal')}/coletas", params)
 
 
 def text_snapshot(spark: SparkSession, base_dir: str, params: RunParams | None = None,
@@ -152,7 +148,7 @@ def run_base_month_refresh(spark: SparkSession, base_dir: str, table_dir: str,
 
 def base_month_refresh(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """What the refresh of the base by order month changed, in a fresh folder."""
-    return run_base_month_refresh(spark, base_dir, f"{_fresh_root(spark, 'base')}/base_geral", params)
+    return run_base_month_refresh(spark, base_dir, f"{fresh_root(spark, 'base')}/base_geral", params)
 
 
 # -- the scheduled run ------------------------------------------------------------
@@ -200,7 +196,7 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
 
 def scheduled_build_and_sync(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """The twice-daily run against fresh (empty) published targets."""
-    return run_scheduled_sync(spark, base_dir, _fresh_root(spark, "published"), params)
+    return run_scheduled_sync(spark, base_dir, fresh_root(spark, "published"), params)
 
 
 # -- precomputed indicator tables ----------------------------------------------------
@@ -238,4 +234,4 @@ def run_kpi_refresh(spark: SparkSession, base_dir: str, out_root: str,
 
 def kpi_refresh(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Materialise the indicator tables into a fresh folder and report their sizes."""
-    return run_kpi_refresh(spark, base_dir, _fresh_root(spark, "indicators"), params)
+    return run_kpi_refresh(spark, base_dir, fresh_root(spark, "indicators"), params)

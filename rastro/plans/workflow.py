@@ -4,13 +4,17 @@ air documents."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rastro.operators import commands as M
+from rastro.operators import sync as Y
 from rastro.operators import workflow as W
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
+from rastro.session import fresh_root
 from rastro.sources import tables as T
 
 NEW_DOC_DAYS = 7
@@ -68,9 +72,10 @@ def not_in_portal(spark: SparkSession, base_dir: str, params: RunParams | None =
 
 
 def release_from_sheet(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Decisions on releasing sheet collections into the portal."""
+    """Decisions on releasing sheet collections; accepted ones are entered in a fresh collections table."""
     i = Inputs(spark, base_dir, params)
     sheet = i.sheet_collections()
+    refresh_collections(spark, base_dir, fresh_root(spark, "collections"), params, documents=False)
     return W.release_from_sheet(sheet, W.not_in_portal(sheet, _portal(i)))
 
 
@@ -107,11 +112,43 @@ def superseded_docs(spark: SparkSession, base_dir: str, params: RunParams | None
     return W.superseded_docs(Inputs(spark, base_dir, params).carrier_docs())
 
 
+def _candidates(i: Inputs, portal: DataFrame) -> DataFrame:
+    since = i.params.today - dt.timedelta(days=NEW_DOC_DAYS)
+    return W.new_doc_candidates(W.superseded_docs(i.carrier_docs()), portal, i.sheet_collections(), since)
+
+
 def new_doc_candidates(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Recent air documents that should become blocked collections."""
+    """Recent air documents that should be collections; they are entered as blocked ones in a fresh collections table."""
     i = Inputs(spark, base_dir, params)
-    since = i.params.today - dt.timedelta(days=NEW_DOC_DAYS)
-    return W.new_doc_candidates(W.superseded_docs(i.carrier_docs()), _portal(i), i.sheet_collections(), since)
+    refresh_collections(spark, base_dir, fresh_root(spark, "collections"), params, released=False)
+    return _candidates(i, _portal(i))
+
+
+def refresh_collections(spark: SparkSession, base_dir: str, table_dir: str, params: RunParams | None = None,
+                        documents: bool = True, released: bool = True) -> DataFrame:
+    """Bring the collections table published in ``table_dir`` up to date and return it.
+
+    The portal's collections get the state that their commands lead to. New air documents enter as blocked collections, then
+    sheet collections on their way as released ones, unless a document has their number or document. What earlier runs
+    entered stays until the portal has it, so a second run adds nothing."""
+    i = Inputs(spark, base_dir, params)
+    portal = _portal(i)
+    before = Y.read_published(spark, table_dir, StructType.fromDDL(W.COLLECTION))
+    entered = W.without_known(before.where("id is null"), portal)
+    known = portal.select("ncoleta", "cte").unionByName(entered.select("ncoleta", "cte"))
+    content = W.portal_rows(portal, M.workflow_replay(portal, i.table(T.PORTAL_COMMANDS))).unionByName(entered)
+    blocked = W.blocked_rows(_candidates(i, known))
+    if documents:
+        content = content.unionByName(blocked)
+    if released:
+        rows = W.released_rows(W.not_in_portal(i.sheet_collections(), known), i.sellers)
+        content = content.unionByName(W.without_known(rows, blocked) if documents else rows)
+    return Y.publish(content, table_dir, uuid.uuid4().hex)
+
+
+def portal_table_refresh(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """The collections table after a refresh from the portal, the air documents and the sheet, in a fresh folder."""
+    return refresh_collections(spark, base_dir, fresh_root(spark, "collections"), params)
 
 
 def invoice_suggestion(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
