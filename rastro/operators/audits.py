@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rastro.functions import keys as K
+from rastro.functions.sellers import SellerAliases
 
 FILL_DATES = ["data_coleta", "emissao", "emissao_cte", "data_embarque", "data_entrega"]
 
@@ -63,3 +64,28 @@ def duplicate_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.col("distinct").cast("bigint").alias("distinct"),
             F.when(F.col("total") > 0, 1 - F.col("distinct") / F.col("total")).alias("duplicate_ratio")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def date_trust(lines: DataFrame, tracking: DataFrame, invoice_days: DataFrame, sellers: SellerAliases) -> DataFrame:
+    """Manifest lines whose own stage dates are not theirs, with the reason (motivo): ordem, pedido_compra, nf, motivo.
+
+    The feed took these dates from tracking by invoice number alone. All that tracking and the seller invoices know of a number is
+    gathered in one row, which tells a number that tracking knows for another seller only from one that it does not know.
+    Lines without a number get one of their own that nothing matches, so that they do not pile up in one task."""
+    def of_source(rows: DataFrame, column: str, value: Column) -> DataFrame:
+        return rows.where("nf is not null and seller is not null").select("nf", value.alias(column))
+
+    known = (of_source(tracking, "tracked", F.col("seller"))
+             .unionByName(of_source(invoice_days, "issued", F.struct("seller", "dates")), allowMissingColumns=True)
+             .groupBy(F.col("nf").alias("_key")).agg(F.collect_set("tracked").alias("tracked"), F.collect_list("issued").alias("issued")))
+    number = K.invoice_key(F.coalesce("nota_fiscal_explode", "numero_documento_nove_posicoes"))
+    dated = lines.where(F.coalesce(*[F.col(c) for c in FILL_DATES]).isNotNull())
+    own = sellers.attach(dated, "n_fornecedor", "seller").withColumn("nf", number).withColumn(
+        "_key", F.coalesce("nf", F.concat(F.lit("~"), F.xxhash64("ordem", "pedido").cast("string"))))
+    in_tracking = F.coalesce(F.size("tracked") > 0, F.lit(False))
+    same_seller = F.coalesce(F.array_contains("tracked", F.col("seller")), F.lit(False))
+    issued_later = F.exists("issued", lambda i: (i["seller"] == F.col("seller")) & F.exists(
+        i["dates"], lambda day: day >= F.col("dt_pedido")))
+    reason = (F.when(in_tracking & ~same_seller, "outro_seller").when(~in_tracking, "sem_tracking")
+              .when((F.col("emissao") < F.col("dt_pedido")) & issued_later, "nf_reutilizada"))
+    return own.join(known, "_key", "left").select("ordem", "pedido_compra", "nf", reason.alias("motivo")).where("motivo is not null")

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rastro.functions import dates as D
 
+#: Filter value for order lines without a carrier.
+NO_CARRIER = "sem"
 ON_TIME, LATE, NOT_DELIVERED = "NO PRAZO", "FORA DO PRAZO", "SEM ENTREGA"
 
 ORDER_DATES = ["dt_pedido", "emissao", "emissao_cte", "data_coleta", "data_embarque",
@@ -36,14 +38,16 @@ STAGE_PAIRS = [
 def filter_orders(base: DataFrame, date_from: dt.date | None = None, date_to: dt.date | None = None,
                   seller: str | None = None, uf: str | None = None,
                   carrier: str | None = None) -> DataFrame:
-    """Optional equality filters and an inclusive order-date period, ANDed."""
+    """Optional equality filters and an inclusive order-date period, ANDed; the carrier ``NO_CARRIER`` means none at all."""
     cond = F.lit(True)
     if date_from is not None:
         cond = cond & (F.col("dt_pedido") >= F.lit(date_from))
     if date_to is not None:
         cond = cond & (F.col("dt_pedido") <= F.lit(date_to))
     for col, value in (("n_fornecedor", seller), ("uf", uf), ("transportadora", carrier)):
-        if value is not None:
+        if col == "transportadora" and value == NO_CARRIER:
+            cond = cond & F.col(col).isNull()
+        elif value is not None:
             cond = cond & (F.col(col) == F.lit(value))
     return base.where(cond)
 
@@ -139,6 +143,25 @@ def lead_time_weekly(orders: DataFrame) -> DataFrame:
             .groupBy("semana").agg(F.count(F.lit(1)).alias("pedidos"), *_pair_aggs()))
 
 
+def lead_time_cube(base: DataFrame) -> DataFrame:
+    """``lead_time_weekly`` for every seller and state that the orders can be filtered by, '' standing for all.
+
+    An order can have lines of two sellers or states and then counts under both, so lines are dealt to the choices before
+    orders are formed. What the lines of an order, seller and state say is combined first, which leaves few
+    rows to deal. Blank names and states are no choice of their own."""
+    def choice(column: str) -> Column:
+        return F.when(F.trim(column) != "", F.col(column))
+
+    lines = (base.where("pedido is not null and dt_pedido is not null")
+             .groupBy("pedido", choice("n_fornecedor").alias("_seller"), choice("uf").alias("_uf"))
+             .agg(*[F.max(c).alias(c) for c in ORDER_DATES]))
+    both = {name: F.explode(F.array_compact(F.array(F.lit(""), F.col(f"_{name}")))) for name in ("seller", "uf")}
+    orders = (lines.withColumn("seller", both["seller"]).withColumn("uf", both["uf"])
+              .groupBy("seller", "uf", "pedido").agg(*[F.max(c).alias(c) for c in ORDER_DATES]))
+    return (orders.groupBy("seller", "uf", D.monday_of("dt_pedido").alias("semana"))
+            .agg(F.count(F.lit(1)).alias("pedidos"), *_pair_aggs()))
+
+
 def stage_averages(orders: DataFrame) -> DataFrame:
     """One row per stage pair: mean and count of non-negative differences."""
     wide = orders.agg(*_pair_aggs())

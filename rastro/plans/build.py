@@ -87,3 +87,9 @@ def duplicate_profile(spark: SparkSession, base_dir: str, params: RunParams | No
         T.TRACKING: i.table(T.TRACKING),
         T.PORTAL_COMMANDS: i.table(T.PORTAL_COMMANDS),
     })
+
+
+def date_trust_audit(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Manifest lines whose own stage dates the unified base does not trust, with the reason."""
+    i = Inputs(spark, base_dir, params)
+    return audits.date_trust(i.manifest_distinct(), i.tracking_rollup(), i.invoice_date_set(), i.sellers)

@@ -234,3 +234,19 @@ UNION ALL
 SELECT 'portal_commands', (SELECT count(*) FROM portal_commands),
   (SELECT count(*) FROM (SELECT DISTINCT * FROM portal_commands)),
   1 - (SELECT count(*) FROM (SELECT DISTINCT * FROM portal_commands)) / (SELECT count(*) FROM portal_commands)"""
+
+DATE_TRUST_AUDIT = f"""
+WITH m AS (
+  SELECT *, {inv_key('coalesce(nota_fiscal_explode, numero_documento_nove_posicoes)')} AS chave, {seller_key('n_fornecedor')} AS sk
+  FROM ({SCAN_DISTINCT}) d
+  WHERE coalesce(data_coleta, emissao, emissao_cte, data_embarque, data_entrega) IS NOT NULL),
+t AS (SELECT nf, seller FROM ({TRACKING_ROLLUP}) t0 WHERE nf IS NOT NULL),
+r AS (
+  SELECT ordem, pedido_compra, chave AS nf, CASE
+    WHEN chave IS NULL OR NOT EXISTS (SELECT 1 FROM t WHERE t.nf = m.chave) THEN 'sem_tracking'
+    WHEN NOT EXISTS (SELECT 1 FROM t WHERE t.nf = m.chave AND t.seller = m.sk) THEN 'outro_seller'
+    WHEN emissao < dt_pedido AND EXISTS (
+      SELECT 1 FROM (SELECT nf, seller, unnest(dates) AS day FROM ({INVOICE_DATE_SET}) i0) i
+      WHERE i.nf = m.chave AND i.seller = m.sk AND i.day >= m.dt_pedido) THEN 'nf_reutilizada' END AS motivo
+  FROM m)
+SELECT * FROM r WHERE motivo IS NOT NULL"""

@@ -13,6 +13,7 @@ from rastro.operators import derived as V
 from rastro.operators import orders as O
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
+from rastro.session import fresh_root
 
 
 def cancel_fold(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -102,6 +103,19 @@ def business_days(spark: SparkSession, base_dir: str, params: RunParams | None =
     return V.business_days(Inputs(spark, base_dir, params).unified_base())
 
 
+def run_order_stage_report(spark: SparkSession, base_dir: str, out_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Write the stage report as delimited text with a header row, and return it."""
+    report = V.stage_report(Inputs(spark, base_dir, params).unified_base())
+    as_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    report.write.options(**as_is).csv(out_dir)
+    return spark.read.schema(report.schema).options(**as_is).csv(out_dir)
+
+
+def order_stage_report(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Stage dates of every purchase order with calendar and working days between them, exported to a fresh folder."""
+    return run_order_stage_report(spark, base_dir, fresh_root(spark, "stages"), params)
+
+
 def dunning_list(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Per seller, purchase orders of the last seven days (minus today and
     yesterday) still without an invoice for more than N calendar or working
@@ -114,7 +128,7 @@ def dunning_list(spark: SparkSession, base_dir: str, params: RunParams | None =
     po = C.without_cancelled(C.po_rollup(rows).where(C.no_invoice()), i.cancelled())
     po = po.select("seller", "pedido_compra", "dt_pedido", F.lit(today).alias("_today"),
                    F.datediff(F.lit(today), F.col("dt_pedido")).cast("int").alias("dias_corridos"))
-    po = V.with_working_days(po, V.business_calendar(spark), [("dt_pedido", "_today", "dias_uteis")])
+    po = V.with_working_days(po, [("dt_pedido", "_today", "dias_uteis")])
     n = i.params.dunning_days
     measure = "dias_uteis" if i.params.dunning_business_days else "dias_corridos"
     return po.where(F.col(measure) > n).select("seller", "pedido_compra", "dt_pedido", "dias_corridos",

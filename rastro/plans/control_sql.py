@@ -99,3 +99,20 @@ SELECT ordem, pedido_compra, CAST(emissao - dt_pedido AS INTEGER) AS d2,
   CAST(data_embarque - emissao_cte AS INTEGER) AS d5, CAST(data_entrega - data_embarque AS INTEGER) AS d6,
   CAST(dt_faturamento - data_entrega AS INTEGER) AS d7, CAST(dt_entrega - dt_faturamento AS INTEGER) AS d8
 FROM ({UNIFIED_BASE}) b"""
+
+_STAGES = ["dt_pedido", "emissao", "data_coleta", "emissao_cte", "data_embarque", "data_entrega", "dt_faturamento", "dt_entrega"]
+_SPANS = list(zip(_STAGES[:-1], _STAGES[1:], range(2, 9)))
+#: Good Friday of the years in the test tables.
+_GOOD_FRIDAYS = "'2024-03-29', '2025-04-18', '2026-04-03', '2027-03-26'"
+
+ORDER_STAGE_REPORT = f"""
+WITH o AS (
+  SELECT pedido_compra, max(n_fornecedor) AS seller, {", ".join(f"max({c}) AS {c}" for c in _STAGES)}
+  FROM ({UNIFIED_BASE}) b WHERE pedido_compra IS NOT NULL GROUP BY pedido_compra),
+d AS (
+  SELECT CAST(g AS DATE) AS day, sum(CASE WHEN isodow(g) < 6 AND strftime(g, '%m-%d') NOT IN ('01-01', '04-21', '05-01', '09-07', '10-12',
+    '11-02', '11-15', '11-20', '12-25') AND strftime(g, '%Y-%m-%d') NOT IN ({_GOOD_FRIDAYS}) THEN 1 ELSE 0 END) OVER (ORDER BY g) AS upto
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2027-12-31', INTERVAL 1 DAY) s(g))
+SELECT o.*, {", ".join(f"CAST({b} - {a} AS INTEGER) AS c{k}" for a, b, k in _SPANS)},
+  {", ".join(f"CASE WHEN {b} >= {a} THEN CAST(d{k}.upto - d{k - 1}.upto AS INTEGER) END AS u{k}" for a, b, k in _SPANS)}
+FROM o {" ".join(f"LEFT JOIN d d{k} ON d{k}.day = o.{c}" for k, c in enumerate(_STAGES, 1))}"""

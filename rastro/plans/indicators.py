@@ -46,6 +46,11 @@ def lead_time_weekly(spark: SparkSession, base_dir: str, params: RunParams | Non
     return O.lead_time_weekly(_weekly_orders(Inputs(spark, base_dir, params)))
 
 
+def lead_time_cube(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Weekly lead times of all weeks for every seller and state, totals included."""
+    return O.lead_time_cube(Inputs(spark, base_dir, params).unified_base())
+
+
 def iso_week_label(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """ISO week label of each week of the weekly lead-time view."""
     return O.iso_week_label(lead_time_weekly(spark, base_dir, params))

@@ -144,3 +144,20 @@ COLLECTIONS_SUMMARY = f"""
 SELECT 'mensal' AS parte, mes AS grupo, coletas, valor_total, lead_time FROM ({COLLECTIONS_MONTH_LEAD}) a
 UNION ALL
 SELECT 'origem', origem, coletas, valor_total, lead_time FROM ({COLLECTIONS_BY_ORIGIN}) b"""
+
+_CUBE_DATES = ", ".join(f"max({c}) AS {c}" for c in (
+    "dt_pedido", "emissao", "emissao_cte", "data_coleta", "data_embarque", "data_entrega", "dt_faturamento", "dt_entrega"))
+
+LEAD_TIME_CUBE = f"""
+WITH b AS (SELECT * FROM ({UNIFIED_BASE}) u WHERE pedido IS NOT NULL AND dt_pedido IS NOT NULL),
+choices AS (
+  SELECT DISTINCT s.seller, u.uf
+  FROM (SELECT n_fornecedor AS seller FROM b WHERE trim(n_fornecedor) <> '' UNION SELECT '') s,
+       (SELECT uf FROM b WHERE trim(uf) <> '' UNION SELECT '') u),
+o AS (
+  SELECT c.seller, c.uf, b.pedido, {_CUBE_DATES.replace("max(", "max(b.")}
+  FROM choices c JOIN b ON (c.seller = '' OR c.seller = b.n_fornecedor) AND (c.uf = '' OR c.uf = b.uf)
+  GROUP BY c.seller, c.uf, b.pedido)
+SELECT seller, uf, CAST(date_trunc('week', dt_pedido) AS DATE) AS semana, count(*) AS pedidos,
+  {_pair_cols()}
+FROM o GROUP BY seller, uf, CAST(date_trunc('week', dt_pedido) AS DATE)"""

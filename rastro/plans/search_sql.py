@@ -100,3 +100,20 @@ SELECT ca.ordem, ca.t AS transportadoras, coalesce(da.x, '') AS ctes FROM ca LEF
 RULE_PICK_PAIRS = f"""{_PAIRS}
 SELECT ca.ordem, ca.t AS transportadoras, coalesce(da.x, '') AS ctes FROM ca LEFT JOIN da USING (lid)
 WHERE lid IN (SELECT lid FROM a WHERE regexp_replace(cte, '^0+', '') = '3200010')"""
+
+ORDER_LIST = f"""
+WITH b AS (
+  SELECT * FROM ({UNIFIED_BASE}) u
+  WHERE pedido_compra IS NOT NULL AND dt_pedido BETWEEN DATE '2026-01-01' AND DATE '2026-10-20' AND uf = 'AM'
+    AND transportadora = 'AEROVALE CARGAS' AND n_fornecedor = (SELECT display_name FROM seller_aliases ORDER BY priority, alias_id LIMIT 1)),
+p AS (SELECT *, lag(pedido_compra) OVER (ORDER BY dt_pedido DESC, pedido_compra DESC, ordem DESC, pedido DESC) AS before FROM b)
+SELECT row_number() OVER (ORDER BY dt_pedido DESC, pedido_compra DESC, ordem DESC, pedido DESC) AS pos,
+  dt_pedido, pedido_compra, ordem, pedido, n_fornecedor, nota_fiscal_explode, dt_entrega
+FROM p WHERE before IS DISTINCT FROM pedido_compra"""
+
+NUMBER_INDEX = f"""
+SELECT numero, mes, count(*) AS linhas FROM (
+  SELECT strftime(dt_pedido, '%Y-%m') AS mes, unnest(list_distinct(regexp_extract_all(concat_ws('|', pedido_compra, pedido,
+    ordem, nota_fiscal_explode, transportes), '[0-9]+'))) AS numero
+  FROM ({UNIFIED_BASE}) b) n
+GROUP BY numero, mes"""

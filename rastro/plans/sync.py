@@ -94,6 +94,40 @@ def snapshot_copy(spark: SparkSession, base_dir: str, params: RunParams | None =
     return publish_snapshot_copy(spark, base_dir, f"{fresh_root(spark, 'portal')}/coletas", params)
 
 
+COPIES = {
+    "base_geral": "Order lines with unified stage dates, carriers and documents.",
+    "coletas_planilha": "Typed lines of the collections sheet.",
+    "ctes_aereo": "Air carrier documents with their invoices.",
+    "agendamentos": "Collections of the portal, as text.",
+    "pedidos_cancelados": "Purchase orders cancelled by hand, as text.",
+}
+
+
+def run_company_copies(spark: SparkSession, base_dir: str, publish_root: str, params: RunParams | None = None) -> DataFrame:
+    """Renew the company's own copies under ``publish_root``; one row per copy written: tabela, linhas, atualizado_em.
+
+    Each copy has the rows and columns of its source and the refresh stamp, and a description. It becomes current as soon as it is
+    written, so a failure leaves the copies before it renewed. The two copies of portal tables are text; an empty
+    source leaves the earlier copy as it is."""
+    i = Inputs(spark, base_dir, params)
+    sources = {"base_geral": i.unified_base, "coletas_planilha": i.sheet_collections, "ctes_aereo": i.carrier_docs,
+               "agendamentos": lambda: Y.as_text(i.table(T.PORTAL_COLLECTIONS)), "pedidos_cancelados": lambda: Y.as_text(i.cancelled())}
+    sizes = []
+    for name, description in COPIES.items():
+        source = sources[name]()
+        if name in ("agendamentos", "pedidos_cancelados") and source.isEmpty():
+            continue
+        copy = Y.publish(Y.stamp_copy(source, i.params.refresh_stamp), f"{publish_root}/{name}", uuid.uuid4().hex, description)
+        sizes.append((name, copy.count()))
+    return spark.createDataFrame(sizes, "tabela string, linhas bigint").withColumn(
+        "atualizado_em", F.lit(i.params.refresh_stamp).cast("timestamp"))
+
+
+def company_copies(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """The company's own copies, written to a fresh folder."""
+    return run_company_copies(spark, base_dir, fresh_root(spark, "copies"), params)
+
+
 def text_snapshot(spark: SparkSession, base_dir: str, params: RunParams | None = None,
                   previous_dir: str | None = None) -> DataFrame:
     """The portal collections as text columns; an empty read keeps the previous copy."""

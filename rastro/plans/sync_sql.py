@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from rastro.plans.build_sql import (CARRIER_DOC_INGEST, ROLLING_RETENTION, SCAN_DISTINCT, SHEET_COLLECTIONS,
                                     UNIFIED_BASE)
-from rastro.plans.indicators_sql import (COLLECTIONS_MONTHLY, KPI_SELLER_MONTH, LEAD_TIME_WEEKLY,
+from rastro.plans.indicators_sql import (CANCEL_FOLD, COLLECTIONS_MONTHLY, KPI_SELLER_MONTH, LEAD_TIME_WEEKLY,
                                          ORDER_LEAD_MONTHLY, ORDER_ROLLUP)
 
 _MIRROR = "SELECT * FROM manifest_mirror"
@@ -83,3 +83,13 @@ lines AS (SELECT strftime(dt_pedido, '%Y-%m') AS mes, sum(n) AS n, sum(o) AS o F
 SELECT mes, CAST(sum(n) AS BIGINT) AS linhas, CAST(sum(greatest(n - o, 0)) AS BIGINT) AS inseridas,
   CAST(sum(greatest(o - n, 0)) AS BIGINT) AS removidas, sum(abs(n - o)) > 0 AS regravado
 FROM lines GROUP BY mes"""
+
+_STAMP = "TIMESTAMPTZ '2026-10-20 16:30:00+00'"
+
+COMPANY_COPIES = f"""
+SELECT * FROM (
+  SELECT 'base_geral' AS tabela, count(*) AS linhas, {_STAMP} AS atualizado_em FROM ({UNIFIED_BASE}) a
+  UNION ALL SELECT 'coletas_planilha', count(*), {_STAMP} FROM ({SHEET_COLLECTIONS}) b
+  UNION ALL SELECT 'ctes_aereo', count(*), {_STAMP} FROM ({CARRIER_DOC_INGEST}) c
+  UNION ALL SELECT 'agendamentos', count(*), {_STAMP} FROM portal_collections HAVING count(*) > 0
+  UNION ALL SELECT 'pedidos_cancelados', count(*), {_STAMP} FROM ({CANCEL_FOLD}) e HAVING count(*) > 0) x"""

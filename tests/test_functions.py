@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rastro.functions import cells, keys
 from rastro.functions.dates import parse_instant
 from rastro.functions.sellers import SellerAliases
-from rastro.operators.derived import business_calendar, with_working_days
+from rastro.operators.derived import with_working_days
 from rastro.sources.sheet import MissingColumnError, columns_by_header, header_key, typed_cells
 
 
@@ -97,5 +97,5 @@ def test_working_days(spark):
              (None, dt.date(2026, 1, 1)),
              (dt.date(1990, 1, 1), dt.date(2026, 1, 1))]       # outside the plausible range
     df = spark.createDataFrame(pairs, "a date, b date").withColumn("i", F.monotonically_increasing_id())
-    got = with_working_days(df, business_calendar(spark), [("a", "b", "w")]).orderBy("i").collect()
+    got = with_working_days(df, [("a", "b", "w")]).orderBy("i").collect()
     assert [r["w"] for r in got] == [1, 1, 5, -1, None, None]
