@@ -13,7 +13,7 @@ from rastro.operators import derived as V
 from rastro.operators import orders as O
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
-from rastro.session import fresh_root
+from rastro.session import checkpoint_dir, fresh_root
 
 
 def cancel_fold(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -83,7 +83,11 @@ def control_panel(spark: SparkSession, base_dir: str, params: RunParams | None =
     """One control-screen request: month list, late invoices, not collected,
     recent orders, the alert lists without cancelled orders."""
     i = Inputs(spark, base_dir, params)
-    base, cancelled, today = i.unified_base(), i.cancelled(), i.params.today
+    cancelled, today = i.cancelled(), i.params.today
+    # the lists read one written slice of the base: the lines since the earliest day that any of them looks at
+    checkpoint_dir(spark)
+    since = min(O.month_bounds(i.params.month)[0], today - dt.timedelta(days=C.NOT_COLLECTED_LOOKBACK_DAYS))
+    base = i.use_base(i.unified_base().where(F.col("dt_pedido") >= F.lit(since)).checkpoint())
     return C.control_panel(C.cancel_overlay(_month_list(i), cancelled), _late(i),
                            C.invoiced_not_collected(base, today), C.recent_orders(base, today), cancelled)
 

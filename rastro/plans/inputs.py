@@ -105,6 +105,11 @@ class Inputs:
         return unify.unified_base(self.manifest_retained(), self.tracking_rollup(), self.doc_by_invoice(),
                                   self.invoice_date_set(), self.sheet_invoice_rows(), self.sellers)
 
+    def use_base(self, lines: DataFrame) -> DataFrame:
+        """Answer what follows from the given base lines."""
+        self._built["unified_base"] = lines
+        return lines
+
     @_memo
     def _published_base(self) -> DataFrame:
         table_dir = f"{self.params.published_dir.rstrip('/')}/base_geral"

@@ -249,20 +249,20 @@ def run_kpi_refresh(spark: SparkSession, base_dir: str, out_root: str,
     weekly = O.lead_time_weekly(O.order_rollup(i.order_lines(wlo, whi)))
     sheet = C.first_per_collection_day(
         i.sheet_collections().where(F.col("data_coleta").between(F.lit(lo), F.lit(hi))))
-    tables = [
-        ("order_rollup", orders, ["mes"]),
-        ("kpi_seller_month", O.kpi_seller_month(orders), ["mes"]),
-        ("lead_time_weekly", weekly, None),
-        ("collections_monthly", C.collections_monthly(sheet), ["mes"]),
-        ("order_lead_monthly", O.order_lead_monthly(orders), ["mes"]),
-    ]
     version = f"{i.params.run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows = []
-    for name, df, parts in tables:
-        table_dir = f"{out_root.rstrip('/')}/{name}"
-        Y.publish(df, table_dir, version, partition_by=parts)
-        n = spark.read.parquet(f"{table_dir}/version={version}").count()
-        rows.append((name, n))
+    root, rows = out_root.rstrip("/"), []
+
+    def write(name: str, table: DataFrame, by: list[str] | None) -> DataFrame:
+        written = Y.publish(table, f"{root}/{name}", version, partition_by=by)
+        rows.append((name, written.count()))
+        return written
+
+    # the year's orders are formed once; what follows from them reads the written table
+    orders = write("order_rollup", orders, ["mes"])
+    write("kpi_seller_month", O.kpi_seller_month(orders), ["mes"])
+    write("order_lead_monthly", O.order_lead_monthly(orders), ["mes"])
+    write("lead_time_weekly", weekly, None)
+    write("collections_monthly", C.collections_monthly(sheet), ["mes"])
     return spark.createDataFrame(rows, "tabela string, linhas bigint")
 
 
