@@ -55,7 +55,7 @@ def leaks(documents: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     similarity is the weighted Jaccard similarity of the five-word shingles of the item and of the best window
     of its length; letter case is ignored. Items or documents with a null or blank text match nothing; an item
     with fewer than five words matches only documents of these words alone. Of items with a repeated id one counts.
-    doc_id must be unique.
+    A document whose row is repeated counts once.
     """
     known = stored(item_shingles(items))
     placed = join_counted(with_shingles(documents.select("doc_id", "text"), "text")
@@ -65,7 +65,7 @@ def leaks(documents: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
                .select("doc_id", F.struct("item_id", "length", (F.col("at") - F.col("offset")).alias("start")).alias("window"))
                .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
     begin = F.greatest("start", F.lit(0))
-    content = (with_shingles(documents.select("doc_id", "text").join(windows, "doc_id"), "text")
+    content = (with_shingles(documents.select("doc_id", "text").join(windows, "doc_id").dropDuplicates(["doc_id"]), "text")
                .select("doc_id", "grams", F.inline("windows"))
                .select(*WINDOW, F.explode_outer(F.slice("grams", begin + 1, F.col("length") + F.col("start") - begin)).alias("gram"))
                .groupBy(*WINDOW, "gram").agg(F.count("start").alias("n")))

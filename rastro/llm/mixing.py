@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rastro.llm.tables import join_counted, site_of, stored
+from rastro.llm.tables import site_of, stored
 from rastro.llm.text import count, words
 
 WEIGHTS = (3, 1, 2)
@@ -86,7 +86,7 @@ def mixed_rows(documents: DataFrame, **options) -> DataFrame:
     rows = documents.drop("epoch", "taken")
     parts = stored(mix(rows, **options).filter("taken > 0").select(
         "doc_id", "size", F.col("taken").alias("__taken")))
-    return (join_counted(rows, parts.withColumnRenamed("size", "__size"), "doc_id", "inner")
+    return (rows.join(parts.withColumnRenamed("size", "__size"), "doc_id", "inner")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
             .withColumn("taken", F.least("__size", F.col("__taken") - (F.col("epoch") - 1) * F.col("__size")))
             .drop("__taken", "__size"))

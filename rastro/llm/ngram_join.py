@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rastro.llm.arrays import chunks, mixed, shingle_sets
 from rastro.llm.components import components
-from rastro.llm.tables import join_counted, stored
+from rastro.llm.tables import stored
 
 MIN_PERCENT = 75
 BANDS, BAND_ROWS = 40, 3
@@ -154,7 +154,7 @@ def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = join_counted(documents, ids, "doc_id", "left_semi").mapInArrow(shingled, "doc_id bigint, grams array<bigint>")
+    sets = documents.join(ids, "doc_id", "left_semi").mapInArrow(shingled, "doc_id bigint, grams array<bigint>")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -175,7 +175,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     features = stored(documents.mapInArrow(
         featured, "doc_id bigint, n_shingles bigint, set_hash bigint, bitmap binary, keys array<bigint>"))
     classes = stored(features.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first")).filter("n_shingles > 0"))
-    members = join_counted(features, classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    members = features.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keyed = members.select("doc_id", F.explode("keys").alias("key"))
     groups = stored(keyed.groupBy("key").agg(F.min("doc_id").alias("center"), F.count("key").alias("n")).filter("n > 1"))
     grouped = stored(keyed.join(groups, "key"))
@@ -183,7 +183,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = stored(similar(stars, documents))
 
     known = stored(components(links))
-    placed = (join_counted(grouped, known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = (grouped.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     open_groups = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -196,7 +196,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = stored(trees.mapInArrow(searched, "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti"))
     final = components(links.union(similar(found, documents)))
 
-    named = (join_counted(classes, stored(final).withColumnRenamed("id", "first"), "first", "left")
+    named = (classes.join(stored(final).withColumnRenamed("id", "first"), "first", "left")
              .select("n_shingles", "set_hash", F.coalesce("component", "first").alias("component_id")))
     return (features.select("doc_id", "n_shingles", "set_hash").join(named, ["n_shingles", "set_hash"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
@@ -205,4 +205,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each component, and all documents that link with none."""
     found = stored(near_duplicates(documents).filter("component_id != doc_id").select("doc_id"))
-    return join_counted(documents, found, "doc_id", "left_anti")
+    return documents.join(found, "doc_id", "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rastro.llm.arrays import MARKS, chunks, mixed, word_hashes
 from rastro.llm.tables import stored
 
-BLOCK = 512
+BLOCK = 256
 #: Documents are gathered up to so many terms, and then dealt to blocks by size, since a block's longest sets its height.
 HELD_TERMS = 500_000
 #: Bits of the largest signature of a block with more than eight documents.

@@ -234,6 +234,15 @@ def test_benchmark_items_in_documents(spark):
     assert {r["doc_id"] for r in decontamination.without_leaks(documents, benchmark).collect()} == {3, 5}
 
 
+def test_leak_in_a_document_whose_row_is_repeated(spark):
+    """An invented item in a document that stands in the table twice."""
+    item = sentence(random.Random(9), 40)
+    rows = [(1, f"{sentence(random.Random(1), 30)} {item} {sentence(random.Random(2), 30)}", None)] * 2
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = decontamination.leaks(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert [(r["doc_id"], r["item_id"], r["start"]) for r in found] == [(1, 7, 30)]
+
+
 def test_tables_with_a_row_per_document_are_not_forced_to_the_driver(spark, documents, rows):
     items = spark.createDataFrame([(1, rows[4][1])], "item_id bigint, text string")
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
