@@ -89,3 +89,12 @@ def date_trust(lines: DataFrame, tracking: DataFrame, invoice_days: DataFrame, s
     reason = (F.when(in_tracking & ~same_seller, "outro_seller").when(~in_tracking, "sem_tracking")
               .when((F.col("emissao") < F.col("dt_pedido")) & issued_later, "nf_reutilizada"))
     return own.join(known, "_key", "left").select("ordem", "pedido_compra", "nf", reason.alias("motivo")).where("motivo is not null")
+
+
+def invoice_trail(feeds: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of each feed know an invoice: a row for each (nf, seller) with a count for every feed, 0 where it is missing.
+
+    A feed has a row (nf, seller) for each invoice that one of its rows names; those without number or known seller are left out."""
+    named = reduce(DataFrame.unionByName, [rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items()])
+    return named.dropna(subset=["nf", "seller"]).groupBy("nf", "seller").agg(
+        *[F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds])

@@ -6,12 +6,14 @@ optional ``RunParams``, and returns the result DataFrame (lazy).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rastro.functions import keys as K
 from rastro.operators import audits, ingest
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
+from rastro.sources import sheet as S
 from rastro.sources import tables as T
 
 
@@ -93,3 +95,21 @@ def date_trust_audit(spark: SparkSession, base_dir: str, params: RunParams | Non
     """Manifest lines whose own stage dates the unified base does not trust, with the reason."""
     i = Inputs(spark, base_dir, params)
     return audits.date_trust(i.manifest_distinct(), i.tracking_rollup(), i.invoice_date_set(), i.sellers)
+
+
+def invoice_trail(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """How many distinct rows of each of the five feeds know an invoice of a seller."""
+    i = Inputs(spark, base_dir, params)
+    number = F.ifnull(F.col("nota_fiscal_explode").cast("string"), F.col("numero_documento_nove_posicoes").cast("string"))
+    sheet = S.typed_cells(i.sheet_raw().distinct())
+
+    def keyed(rows: DataFrame, invoice: Column, name: str) -> DataFrame:
+        return i.sellers.attach(rows, name, "seller").select(invoice.alias("nf"), "seller")
+
+    return audits.invoice_trail({
+        "manifesto": keyed(i.manifest_distinct(), K.invoice_key(number), "n_fornecedor"),
+        "notas": keyed(i.table(T.SELLER_INVOICES).distinct(), K.invoice_key("nfe"), "nome_forn_emitente"),
+        "tracking": keyed(i.table(T.TRACKING).distinct(), K.invoice_key("nota_fiscal_explode"), "nome_forn"),
+        "ctes": keyed(i.table(T.CARRIER_DOCS).distinct(), K.invoice_key("nfe"), "nome_transportador_forn"),
+        "planilha": keyed(sheet, F.explode(F.array_distinct(K.invoice_keys_of_cell(S.INVOICES))), "fornecedor"),
+    })

@@ -250,3 +250,21 @@ r AS (
       WHERE i.nf = m.chave AND i.seller = m.sk AND i.day >= m.dt_pedido) THEN 'nf_reutilizada' END AS motivo
   FROM m)
 SELECT * FROM r WHERE motivo IS NOT NULL"""
+
+
+def _trail(feed: str, table: str, invoice: str, name: str) -> str:
+    return f"SELECT '{feed}' AS feed, {inv_key(invoice)} AS nf, {seller_key(name)} AS seller FROM (SELECT DISTINCT * FROM {table}) f"
+
+
+INVOICE_TRAIL = f"""
+SELECT nf, seller, {", ".join(f"count(*) FILTER (WHERE feed = '{feed}') AS {feed}"
+                              for feed in ("manifesto", "notas", "tracking", "ctes", "planilha"))}
+FROM (
+  {_trail("manifesto", "manifest_lines", "coalesce(nota_fiscal_explode, numero_documento_nove_posicoes)", "n_fornecedor")}
+  UNION ALL {_trail("notas", "seller_invoices", "nfe", "nome_forn_emitente")}
+  UNION ALL {_trail("tracking", "air_tracking", "nota_fiscal_explode", "nome_forn")}
+  UNION ALL {_trail("ctes", "carrier_docs", "nfe", "nome_transportador_forn")}
+  UNION ALL SELECT feed, nf, seller FROM (
+    SELECT DISTINCT 'planilha', {inv_key("u.run")} AS nf, {seller_key("fornecedor")} AS seller, linha
+    FROM sheet_rows, unnest(regexp_extract_all(notas_fiscais, '[0-9]+')) AS u(run)) p (feed, nf, seller, linha)
+) t WHERE nf IS NOT NULL AND seller IS NOT NULL GROUP BY nf, seller"""

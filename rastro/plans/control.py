@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rastro.operators import control as C
 from rastro.operators import derived as V
 from rastro.operators import orders as O
+from rastro.operators import progress
 from rastro.plans.inputs import Inputs
 from rastro.plans.params import RunParams
 from rastro.session import checkpoint_dir, fresh_root
@@ -120,6 +121,23 @@ def order_stage_report(spark: SparkSession, base_dir: str, params: RunParams | N
     return run_order_stage_report(spark, base_dir, fresh_root(spark, "stages"), params)
 
 
+def daily_backlog(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Purchase orders under way at the end of each day of the year up to today, by stage, with their mean age."""
+    i = Inputs(spark, base_dir, params)
+    orders = C.classified_orders(i.unified_base(), i.cancelled(), i.params.today)
+    return progress.daily_backlog(orders, dt.date(i.params.year, 1, 1), i.params.today)
+
+
+def delivery_forecast(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Expected delivery day of every open purchase order, from the times of delivered ones."""
+    i = Inputs(spark, base_dir, params)
+    # open and delivered orders are read from one written table
+    checkpoint_dir(spark)
+    orders = C.classified_orders(i.unified_base(), i.cancelled(), i.params.today)
+    return progress.delivery_forecast(
+        orders.select("pedido_compra", "uf", "classe", *[date for _, date in V.STAGES]).checkpoint())
+
+
 def dunning_list(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Per seller, purchase orders of the last seven days (minus today and
     yesterday) still without an invoice for more than N calendar or working

@@ -116,3 +116,32 @@ d AS (
 SELECT o.*, {", ".join(f"CAST({b} - {a} AS INTEGER) AS c{k}" for a, b, k in _SPANS)},
   {", ".join(f"CASE WHEN {b} >= {a} THEN CAST(d{k}.upto - d{k - 1}.upto AS INTEGER) END AS u{k}" for a, b, k in _SPANS)}
 FROM o {" ".join(f"LEFT JOIN d d{k} ON d{k}.day = o.{c}" for k, c in enumerate(_STAGES, 1))}"""
+
+_STAGED = f"""
+SELECT o.*, k.classe FROM (
+  SELECT pedido_compra, max(uf) AS uf, {", ".join(f"max({c}) AS {c}" for c in _STAGES)}
+  FROM ({UNIFIED_BASE}) b WHERE pedido_compra IS NOT NULL GROUP BY pedido_compra) o
+JOIN (SELECT pedido_compra, classe FROM ({_CLASSIFIED}) c) k ON k.pedido_compra = o.pedido_compra"""
+
+DAILY_BACKLOG = f"""
+SELECT dia, etapa, count(*) AS pedidos, avg(idade) AS idade_media FROM (
+  SELECT CAST(g AS DATE) AS dia, CAST(g AS DATE) - dt_pedido AS idade,
+    CASE {" ".join(f"WHEN {c} <= CAST(g AS DATE) THEN {k}" for k, c in list(enumerate(_STAGES[:-1], 1))[::-1])} END AS etapa
+  FROM ({_STAGED}) o JOIN generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-10-20', INTERVAL 1 DAY) s(g)
+    ON dt_pedido <= CAST(g AS DATE) AND (dt_entrega IS NULL OR dt_entrega > CAST(g AS DATE))
+  WHERE classe NOT IN ('cancelado', 'cancelado_presumido')) d
+GROUP BY dia, etapa"""
+
+DELIVERY_FORECAST = f"""
+WITH o AS ({_STAGED}),
+s AS ({" UNION ALL ".join(f"SELECT pedido_compra, uf, classe, dt_entrega, {k} AS etapa, {c} AS dia FROM o WHERE {c} IS NOT NULL"
+                          for k, c in enumerate(_STAGES[:-1], 1))}),
+h AS (SELECT uf, etapa, dt_entrega - dia AS dias, cume_dist() OVER (PARTITION BY uf, etapa ORDER BY dt_entrega - dia) AS part
+      FROM s WHERE dt_entrega >= dia),
+t AS (SELECT uf, etapa, count(*) AS casos, min(dias) FILTER (WHERE part >= 0.5) AS half, min(dias) FILTER (WHERE part >= 0.9) AS most
+      FROM h GROUP BY uf, etapa),
+w AS (SELECT pedido_compra, uf, max(etapa) AS etapa, arg_max(dia, etapa) AS dia FROM s
+      WHERE dt_entrega IS NULL AND classe NOT IN ('cancelado', 'cancelado_presumido') GROUP BY pedido_compra, uf)
+SELECT pedido_compra, w.uf, w.etapa, coalesce(casos, 0) AS casos, CAST(dia + CAST(half AS INTEGER) AS DATE) AS previsto,
+  CAST(dia + CAST(most AS INTEGER) AS DATE) AS limite
+FROM w LEFT JOIN t ON t.uf IS NOT DISTINCT FROM w.uf AND t.etapa = w.etapa"""
