@@ -19,10 +19,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the repeats of lines that many sources share; n_chars follows the text."""
+    """All documents, without the repeats of lines that many sources share; a column n_chars follows the text."""
     cleaned = lines.remove_boilerplate(docs)
-    n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars.cast("long")).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars.cast("long"))
+    return cleaned.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
