@@ -60,7 +60,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, min_sit
     repeats = (join_counted(lines, boilerplate(lines, min_sites, min_sites_long), "line", "inner")
                .filter(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("at").alias("__drop")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__drop", i)), "\n")
+    kept = F.transform(F.array(F.split("text", "\n")), lambda every: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("__drop")), lambda i: F.get(every, i)), "\n"))[0]
     return (rows.join(repeats, "doc_id", "left")
             .withColumn("text", F.when(F.col("__drop").isNull(), F.col("text")).otherwise(kept))
             .withColumn("n_removed_lines", F.coalesce(F.size("__drop"), F.lit(0)))

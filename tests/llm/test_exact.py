@@ -192,6 +192,16 @@ def test_long_boilerplate_needs_few_sites(spark):
     assert got == {k: f"own {k}" if 0 < k < 10 else text for k, text, _ in rows}
 
 
+def test_long_text_of_dropped_lines(spark):
+    """An invented text of 200,000 lines, every other one found on three sites; its time grows with its lines alone."""
+    shared = [(k, f"shared {n}") for k in range(3) for n in range(40)]
+    text = "\n".join(f"shared {n % 40}" if n % 2 else f"own {n}" for n in range(200_000))
+    rows = [(k, line, f"s{k}") for k, line in shared] + [(9, text, "s9")]
+    documents = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], SCHEMA)
+    got = lines.remove_boilerplate(documents, 3).filter("doc_id = 120").first()
+    assert got["text"] == "\n".join(f"own {n}" for n in range(0, 200_000, 2)) and got["n_removed_lines"] == 100_000
+
+
 def test_license_notices(spark, documents):
     filler = sentence(random.Random(3), 70)
     rows = [(1, f"{filler}\nReleased under the MIT License.", "a"),
