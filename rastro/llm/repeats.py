@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ from rastro.llm.tables import stored
 LENGTH = 50
 PART = 20
 CHUNK_CHARS = 1 << 17
-#: Bytes of a key's differing stretches above which they are not indexed; an index of several keys holds less than twice as many.
-INDEX_BYTES = 4 << 20
+#: Bytes of a key's differing stretches above which they are not indexed.
+INDEX_BYTES = 1 << 20
+#: An index takes further keys up to so many bytes; its arrays then stay in a processor's cache.
+SHARED_INDEX_BYTES = 1 << 17
 #: A byte that UTF-8 never uses, between the stretches of an index.
 END = 0xFF
 
@@ -78,10 +81,10 @@ def stretches(texts: list[bytes]) -> Stretches:
     np.add.at(inside, first[long], 1)
     np.add.at(inside, (first + sizes - LENGTH + 1)[long], -1)
     inside = np.cumsum(inside[:-1]).astype(bool)
-    opens = np.flatnonzero(inside)
-    opens = opens[(np.diff(least[opens], prepend=~least[opens[:1]]) != 0) | np.isin(opens, first[long])]
-    ends = np.unique(np.concatenate([opens, (first + sizes - LENGTH + 1)[long]]))
-    closes = ends[np.searchsorted(ends, opens, side="right")]
+    edge = np.append(True, least[1:] != least[:-1])
+    edge[first[long]] = True
+    opens = np.flatnonzero(inside & edge)
+    closes = np.minimum(np.append(opens[1:], len(least)), (first + sizes - LENGTH + 1)[np.searchsorted(first, opens, side="right") - 1])
     content = mixed((sums[closes + LENGTH - 1] - sums[opens]) * down[opens] + (closes - opens).astype(np.uint64))
     owner = np.searchsorted(first, opens, side="right") - 1
     return Stretches(least[opens].view(np.int64), content.view(np.int64), owner, opens - first[owner], closes - first[owner])
@@ -96,76 +99,85 @@ def coded(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every stretch: key, content, doc_id."""
+    """Every stretch: key, content, doc_id, and its place in the text, which is its start * 2^32 + the number of its strings."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for at, texts in coded(batch):
             s = stretches(texts)
-            yield pa.RecordBatch.from_pydict({"key": s.key, "content": s.content, "doc_id": ids[at + s.owner]})
+            yield pa.RecordBatch.from_pydict({
+                "key": s.key, "content": s.content, "doc_id": ids[at + s.owner], "place": (s.start << 32) + s.stop - s.start})
+
+
+def bounds(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of the stretches at these places, and the byte after their last."""
+    start = places >> 32
+    return start, start + (places & 0xFFFFFFFF) + LENGTH - 1
 
 
 def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From stretches sorted by key, content and doc_id: those whose content an earlier document has (known), and the
-    first of each content under a key with several."""
-    held = np.zeros((3, 0), np.int64)
-    last = key = None
+    """From stretches sorted by key, content and doc_id: those whose content an earlier document has (known), and, under
+    a key with several contents, those in the first document of each."""
+    held, last, several = np.zeros((4, 0), np.int64), None, False
 
     def result(rows: np.ndarray, known: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"doc_id": rows[2], "content": rows[1], "known": np.full(rows.shape[1], known)})
+        return pa.RecordBatch.from_pydict({
+            "doc_id": rows[2], "key": rows[0], "place": rows[3], "known": np.full(rows.shape[1], known)})
 
     for batch in batches:
-        rows = np.stack([batch.column(c).to_numpy() for c in ("key", "content", "doc_id")])
+        rows = np.stack([batch.column(c).to_numpy() for c in ("key", "content", "doc_id", "place")])
         if not rows.shape[1]:
             continue
-        before = np.concatenate([rows[:, :1] + 1 if last is None else last, rows[:, :-1]], axis=1)
-        last = rows[:, -1:]
-        copies = (rows[:2] == before[:2]).all(axis=0)
-        fresh = rows[:, copies & (rows[2] != before[2])]
-        yield result(fresh, True)
-        firsts = np.concatenate([held, rows[:, ~copies]], axis=1)
+        opens = np.append(last is None or (rows[:2, 0] != last[:2]).any(), (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))
+        first = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), -1))
+        first = np.where(first < 0, 0 if last is None else last[2], rows[2, first])
+        known = rows[2] != first
+        yield result(rows[:, known], True)
+        firsts = np.concatenate([held, rows[:, ~known]], axis=1)
         if firsts.shape[1]:
-            same = firsts[0, 1:] == firsts[0, :-1]
-            follows = np.append(not held.shape[1] and firsts[0, 0] == key, same)
-            yield result(firsts[:, follows | np.append(same, False)], False)
-            held, key = firsts[:, -1:][:, ~follows[-1:]], firsts[0, -1]
+            cuts = np.flatnonzero(np.append(True, firsts[0, 1:] != firsts[0, :-1]))
+            ends = np.append(cuts[1:], firsts.shape[1])
+            differ = firsts[1, cuts] != firsts[1, ends - 1]
+            differ[0] |= several and firsts[0, 0] == last[0]
+            yield result(firsts[:, np.repeat(differ, ends - cuts)], False)
+            several = differ[-1]
+            held = firsts[:, firsts.shape[1] if several else cuts[-1] :]
+        last = np.array([*rows[:2, -1], first[-1]])
 
 
 def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the stretches that must be compared: key, bytes, doc_id and where they start."""
     for batch in batches:
-        ids, wanted = batch.column("doc_id").to_numpy(), batch.column("compare")
+        ids = batch.column("doc_id").to_numpy()
         for at, texts in coded(batch):
-            s = stretches(texts)
-            keep = of_lists(s, wanted, at, len(texts))
+            lists = batch.column("compare").slice(at, len(texts))
+            owner, own = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+            start, stop = bounds(own.field("place").to_numpy())
             yield pa.RecordBatch.from_pydict({
-                "key": s.key[keep], "doc_id": ids[at + s.owner[keep]], "start": s.start[keep],
-                "bytes": pa.array([texts[o][a : b + LENGTH - 1] for o, a, b in zip(s.owner[keep], s.start[keep], s.stop[keep])],
-                                  pa.binary())})
-
-
-def of_lists(s: Stretches, lists: pa.Array, at: int, n: int) -> np.ndarray:
-    """Indexes of the stretches whose content is in their own text's list."""
-    found, bounds = [np.zeros(0, np.int64)], np.searchsorted(s.owner, np.arange(n + 1))
-    for k in range(n):
-        own = lists[at + k].values
-        if own is not None and len(own):
-            a, b = bounds[k], bounds[k + 1]
-            found.append(a + np.flatnonzero(np.isin(s.content[a:b], own.to_numpy())))
-    return np.concatenate(found)
+                "key": own.field("key"), "doc_id": ids[at + owner], "start": start,
+                "bytes": pa.array([texts[o][a:b] for o, a, b in zip(owner.tolist(), start.tolist(), stop.tolist())], pa.binary())})
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
-    """Rotations of the data in the order of their first 64 bytes."""
-    key = np.zeros(len(data), np.uint64)
-    for k in range(8):
+    """Rotations of the data in the order of their first 80 bytes.
+
+    Sorted values hold a key and, in their last bits, the place it belongs to; that is much faster than sorting indexes."""
+    n, size = len(data), 5
+    bits, at = np.uint64(n.bit_length()), np.arange(n, dtype=np.uint64)
+    if 3 * int(bits) > 64:
+        raise ValueError(f"an index holds less than {1 << 21} bytes, not {n}")
+    key = np.zeros(n, np.uint64)
+    for k in range(size):
         key = (key << np.uint64(8)) | np.roll(data, -k)
-    for size in (8, 16, 32, 64):
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        rank = np.empty(len(data), np.uint64)
+    while True:
+        ranked = np.sort((key << bits) | at)
+        order = (ranked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        if size > LENGTH:
+            return order
+        ranked >>= bits
+        rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
-        key = (rank << np.uint64(32)) | np.roll(rank, -size)
-    return order
+        key = (rank << bits) | np.roll(rank, -size)
+        size *= 2
 
 
 def shared_prefixes(data: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -240,7 +252,7 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.cumsum([0, *map(len, rows.column("bytes").to_pylist())])
         done = 0
         for a in cuts[:-1]:
-            if size + lengths[a] - lengths[done] > INDEX_BYTES and (a > 0 or held[-1].column("key")[-1].as_py() != keys[0]):
+            if size + lengths[a] - lengths[done] > SHARED_INDEX_BYTES and (a > 0 or held[-1].column("key")[-1].as_py() != keys[0]):
                 yield spans(pa.concat_tables([*held, rows.slice(done, a - done)]))
                 held, size, done = [], 0, a
         held.append(rows.slice(done))
@@ -280,29 +292,25 @@ def repeated_strings(pieces: DataFrame) -> DataFrame:
 def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated bytes, as sizes, number of removed runs and SHA-256 of the rest, and as bytes."""
     for batch in batches:
-        found = []
-        starts, stops = batch.column("starts"), batch.column("stops")
         for at, texts in coded(batch):
-            s = stretches(texts)
-            known = of_lists(s, batch.column("known"), at, len(texts))
-            bounds = np.searchsorted(s.owner[known], np.arange(len(texts) + 1))
-            for k, text in enumerate(texts):
-                own = known[bounds[k] : bounds[k + 1]]
-                more = [x[at + k].values for x in (starts, stops)]
-                edges = np.zeros(len(text) + 1, np.int32)
-                for places_, sign, own_edges in ((more[0], 1, s.start[own]), (more[1], -1, s.stop[own] + LENGTH - 1)):
-                    np.add.at(edges, own_edges, sign)
-                    if places_ is not None:
-                        np.add.at(edges, places_.to_numpy(), sign)
-                gone = np.cumsum(edges[:-1]) > 0
-                rest = np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text
-                found.append((len(text), len(text) - len(rest), int(np.count_nonzero(gone & ~np.append(False, gone[:-1]))),
-                              hashlib.sha256(rest).hexdigest(), rest))
-        columns = list(zip(*found)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, kind) for c, kind in zip(
-                columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            ends = np.cumsum([len(t) for t in texts])
+            first = np.append(0, ends[:-1])
+            known, starts, stops = (batch.column(c).slice(at, len(texts)) for c in ("known", "starts", "stops"))
+            edges = np.zeros(len(data) + 1, np.int64)
+            for lists, (a, b) in ((known, bounds(known.flatten().to_numpy())),
+                                  (starts, (starts.flatten().to_numpy(), stops.flatten().to_numpy()))):
+                base = first[pc.list_parent_indices(lists).to_numpy()]
+                edges += np.bincount(base + a, minlength=len(edges)) - np.bincount(base + b, minlength=len(edges))
+            gone = np.cumsum(edges[:-1]) > 0
+            opens = gone & ~np.append(False, gone[:-1])
+            opens[first[first < ends]] = gone[first[first < ends]]
+            removed, runs = (np.diff(np.append(0, np.cumsum(x))[np.append(0, ends)]) for x in (gone, opens))
+            rest, left = data[~gone].tobytes(), np.cumsum(ends - first - removed).tolist()
+            kept = [rest[a:b] for a, b in zip([0, *left], left)]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").slice(at, len(texts)), "n_bytes": ends - first, "n_removed": removed,
+                "n_spans": runs, "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept], "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeats(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
@@ -313,20 +321,20 @@ def without_repeats(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> Dat
     must be unique and not null. What remains can begin or end inside a character, so it stays binary.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = (rows.mapInArrow(listed, "key bigint, content bigint, doc_id bigint")
+    every = (rows.mapInArrow(listed, "key bigint, content bigint, doc_id bigint, place bigint")
              .repartition("key").sortWithinPartitions("key", "content", "doc_id"))
-    found = every.mapInArrow(repeated, "doc_id bigint, content bigint, known boolean")
+    found = every.mapInArrow(repeated, "doc_id bigint, key bigint, place bigint, known boolean")
     lists = stored(found.groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("known"), F.col("content"))).alias("known"),
-        F.collect_set(F.when(~F.col("known"), F.col("content"))).alias("compare")))
-    with_lists = rows.join(lists, "doc_id", "left")
+        F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
+        F.collect_list(F.when(~F.col("known"), F.struct("key", "place"))).alias("compare")))
     pieces = stored(
-        with_lists.select("doc_id", "text", "compare")
+        rows.join(lists.filter(F.size("compare") > 0).select("doc_id", "compare"), "doc_id")
         .mapInArrow(extracted, "key bigint, doc_id bigint, start bigint, bytes binary").repartition("key")
         .withColumn("large", F.sum(F.length("bytes")).over(Window.partitionBy("key")) > index_bytes).sortWithinPartitions("key")
         .mapInArrow(compared, "doc_id bigint, start bigint, stop bigint, key bigint, bytes binary"))
     large = pieces.filter("bytes is not null").repartition("doc_id")
     spans = (pieces.filter("bytes is null").select("doc_id", "start", "stop").union(repeated_strings(large))
              .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
-    return with_lists.join(spans, "doc_id", "left").select("doc_id", "text", "known", "starts", "stops").mapInArrow(
+    removed = lists.select("doc_id", "known").join(spans, "doc_id", "full")
+    return rows.join(removed, "doc_id", "left").select("doc_id", "text", "known", "starts", "stops").mapInArrow(
         cleaned, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")

@@ -128,6 +128,36 @@ def test_phrase_with_more_surroundings_than_an_index_holds(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == [(50_000 + k, 7 + at, 57 + at) for k in range(100) for at in range(1, 30)]
 
 
+def test_index_of_many_keys_stays_small(monkeypatch):
+    """Invented stretches: 10,000 keys with two each, which share 60 bytes."""
+    letters = np.random.default_rng(6).integers(97, 123, (10_000, 70), dtype=np.uint8)
+    texts = [x[a : a + 65].tobytes() for x in letters for a in (0, 5)]
+    rows = pa.RecordBatch.from_pydict({
+        "key": np.arange(len(texts)) // 2, "doc_id": np.arange(len(texts)), "start": np.zeros(len(texts), np.int64), "bytes": texts,
+        "large": np.full(len(texts), False)})
+    indexed, order = [], repeats.suffix_order
+    monkeypatch.setattr(repeats, "suffix_order", lambda data: indexed.append(len(data)) or order(data))
+    spans = pa.Table.from_batches(repeats.compared(iter([rows.slice(k, 3_001) for k in range(0, len(rows), 3_001)])))
+    assert sum(indexed) > len(texts) * 65 and max(indexed) < 1 << 18
+    assert sorted(tuple(r.values())[:3] for r in spans.to_pylist()) == [(k, 0, 60) for k in range(1, len(texts), 2)]
+
+
+def test_stretches_are_settled_alike_in_batches_of_any_size():
+    """Invented stretches: few keys, contents and documents, so that each of them runs over several batches."""
+    rng = np.random.default_rng(7)
+    found = sorted((int(k), int(k * 10 + c), int(d), place) for place, (k, c, d) in enumerate(
+        zip(rng.integers(0, 40, 300), rng.integers(0, 3, 300) * rng.integers(0, 2, 300), rng.integers(0, 9, 300))))
+    first, contents = {}, {}
+    for key, content, doc_id, _ in found:
+        first.setdefault((key, content), doc_id)
+        contents.setdefault(key, set()).add(content)
+    want = sorted((d, k, place, d > first[k, c]) for k, c, d, place in found if d > first[k, c] or len(contents[k]) > 1)
+    rows = pa.RecordBatch.from_pydict(dict(zip(("key", "content", "doc_id", "place"), map(list, zip(*found)))))
+    for size in (1, 2, 7, 300):
+        got = pa.Table.from_batches(repeats.repeated(iter([rows.slice(k, size) for k in range(0, len(rows), size)])))
+        assert sorted(tuple(r.values()) for r in got.to_pylist()) == want
+
+
 def test_token_counts_agree_with_the_tokenizer(documents, rows):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
