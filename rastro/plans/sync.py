@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rastro.functions import dates as D
+from rastro.llm.tables import stored
 from rastro.operators import ingest
 from rastro.operators import orders as O
 from rastro.operators import parts
@@ -158,16 +159,15 @@ def run_base_month_refresh(spark: SparkSession, base_dir: str, table_dir: str,
     """Bring the base published by order month up to date; only months whose rows changed are written again.
 
     Returns a row per month, old or new: mes, linhas, inseridas, removidas, regravado. Before the first refresh the base is
-    published as the previous run had it, from the manifest's mirror. The new base is compared as it is computed,
-    and computed again for the changed months alone, which are few between two runs; the feeds must not change meanwhile."""
+    published as the previous run had it, from the manifest's mirror, and both bases take what the other feeds know of an
+    invoice from one stored table. The new base is computed once and stored; the comparison and the changed months read that."""
     i = Inputs(spark, base_dir, replace(params or RunParams(), published_dir=None))
-    base, month = i.unified_base(), D.month_key("dt_pedido")
+    month, known = D.month_key("dt_pedido"), i.known_by_invoice()
     if not parts.folders(spark, table_dir)[0]:
-        before = Inputs(spark, base_dir, i.params)
-        before.use_manifest(ingest.rolling_retention(
-            T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR).distinct(), i.params.today))
-        seed = before.unified_base()
-        parts.replace_parts(seed, table_dir, month, [])
+        known = stored(known)
+        before = ingest.rolling_retention(T.read_manifest(spark, base_dir, T.MANIFEST_MIRROR).distinct(), i.params.today)
+        parts.replace_parts(unify.lines_with_known(before, known, i.sellers), table_dir, month, [])
+    base = stored(unify.lines_with_known(i.manifest_retained(), known, i.sellers))
     report = spark.createDataFrame(
         parts.pairing(base, parts.read_parts(spark, table_dir, base.schema), month).collect(),
         "mes string, linhas bigint, inseridas bigint, removidas bigint")

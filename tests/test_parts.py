@@ -41,6 +41,15 @@ def test_refresh_leaves_unchanged_months_alone(spark, small, tmp_path):
     assert parts.folders(spark, table)[1] == folders
 
 
+def test_refresh_reads_the_feeds_once(spark, small, tmp_path, monkeypatch):
+    written, replace = [], parts.replace_parts
+    monkeypatch.setattr(parts, "replace_parts", lambda rows, *rest: written.append(rows.inputFiles()) or replace(rows, *rest))
+    sync.run_base_month_refresh(spark, small, str(tmp_path / "base"))
+    before, changed = written
+    assert {f.rsplit("/", 1)[1] for f in before if small in f} == {"manifest_mirror.parquet"}
+    assert changed and not [f for f in changed if small in f]
+
+
 def test_second_manifest_sync_changes_nothing(spark, odd, tmp_path):
     changes, audit = sync.run_manifest_sync(spark, odd, str(tmp_path))
     assert changes.count() == audit.first()["inseridos"] + audit.first()["removidos"] > 0
