@@ -220,11 +220,11 @@ def run_scheduled_sync(spark: SparkSession, base_dir: str, publish_root: str,
         if table == "entregas_mkt":
             i.use_manifest(written)
         try:
-            Y.check_guard(written, target, table)
+            sizes = Y.check_guard(written, target, table)
         except Y.ShrinkGuardError:
             continue
         Y.make_current(spark, table_dir, version)
-        log_run(Y.audit_of_copies(written, target, table, i.params.run_time), root, version)
+        log_run(Y.audit_of_copies(written, target, sizes, table, i.params.run_time), root, version)
     return Y.read_if_written(spark, f"{root}/sync_log/run={version}", AUDIT)
 
 

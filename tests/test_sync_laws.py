@@ -1,5 +1,6 @@
 """Laws of the change sets and the publishing run."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -53,6 +54,25 @@ def test_scheduled_run_twice_is_idempotent(spark, small):
     assert spark_rows(published) == spark_rows(Inputs(spark, small).manifest_retained())
 
 
+def test_audit_compares_rows_only_with_a_target_that_has_some(spark):
+    run, schema = dt.datetime(2026, 10, 20, 16, 30), "k int, v string"
+    new = spark.createDataFrame([(1, None), (1, None), (2, "x"), (None, None)], schema)
+    old = spark.createDataFrame([(1, None), (3, "x"), (3, "x")], schema)
+
+    def audit(written, target):
+        return Y.audit_of_copies(written, target, Y.check_guard(written, target), "t", run)
+
+    def counts(row):
+        return row["tabela"], row["total_origem"], row["inseridos"], row["removidos"]
+
+    first, later = audit(new, new.limit(0)), audit(new, old)
+    assert counts(first.first()) == ("t", 4, 4, 0) and counts(later.first()) == ("t", 4, 2, 2)
+    assert counts(audit(new.limit(0), new.limit(0)).first()) == ("t", 0, 0, 0)
+    assert first.dtypes == later.dtypes
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (first, later)]
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+
+
 def test_text_snapshot_keeps_previous_copy_on_empty_read(spark, small):
     prev = spark.createDataFrame([("1", "a")], "id string, seller string")
     empty = spark.createDataFrame([], "id bigint, seller string")
