lead_time_cube: repeated lines are removed over the needed columns alone

Symptom: the cube shuffled about two and a half times what it read.
Evidence: removing repeated manifest lines moved all 27 columns, 145 of 248 MB of shuffle, though the cube takes only maxima of 13 of them.
Fix: the other columns are null before repeated lines are removed; a line that comes twice changes no maximum, so the rows of the cube stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 633 s, shuffle 2.24 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 267 MB; at 6 GB of input CPU 2313 -> 2090 s, shuffle 13.77 -> 9.22 GB, spill 1.93 -> 1.93 GB, read 3.81 -> 2.27 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 692 -> 624 s, shuffle 2.50 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 309 -> 276 MB.

@@ -22,6 +22,9 @@ ON_TIME, LATE, NOT_DELIVERED = "NO PRAZO", "FORA DO PRAZO", "SEM ENTREGA"
 ORDER_DATES = ["dt_pedido", "emissao", "emissao_cte", "data_coleta", "data_embarque",
                "data_entrega", "dt_faturamento", "dt_entrega"]
 
+#: Manifest columns that tell an order's seller, state and dates, and the invoice numbers that lead to more of its dates.
+CUBE_COLUMNS = ["pedido", "n_fornecedor", "uf", "nota_fiscal_explode", "numero_documento_nove_posicoes", *ORDER_DATES]
+
 # Stage pairs of the lead-time views: (name, from date, to date). 'total' is
 # its own pair (order to customer), not the sum of the stages.
 STAGE_PAIRS = [

@@ -48,7 +48,9 @@ def lead_time_weekly(spark: SparkSession, base_dir: str, params: RunParams | Non
 
 def lead_time_cube(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Weekly lead times of all weeks for every seller and state, totals included."""
-    return O.lead_time_cube(Inputs(spark, base_dir, params).unified_base())
+    i = Inputs(spark, base_dir, params)
+    i.use_columns(O.CUBE_COLUMNS)
+    return O.lead_time_cube(i.unified_base())
 
 
 def iso_week_label(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:

@@ -65,6 +65,17 @@ class Inputs:
     def manifest_retained(self) -> DataFrame:
         return ingest.rolling_retention(self.manifest_distinct(), self.params.today)
 
+    def use_columns(self, columns: list[str]) -> None:
+        """Leave all other manifest columns null in what follows, for requests to which repeated lines make no difference.
+
+        Lines that differ in nothing else then become one, and the shuffles carry these columns alone. A published base
+        needs no manifest and stays as it is."""
+        if self.params.published_dir:
+            return
+        raw = self.manifest_raw()
+        self._built["manifest_raw"] = raw.select(*[
+            F.col(c) if c in columns else F.lit(None).cast(raw.schema[c].dataType).alias(c) for c in raw.columns])
+
     def use_manifest(self, written: DataFrame) -> None:
         """Build what follows from a written copy of the retained manifest."""
         self._built["manifest_retained"] = written
